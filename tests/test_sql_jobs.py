@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from riskloom.plans import cleaning_jobs as cj
+from riskloom.plans import evaluation_jobs as ej
 from riskloom.plans import feature_jobs as fj
 from tests.oracle import assert_same
 
@@ -35,6 +36,15 @@ CASES = [
     (cj.column_statistics, cj.COLUMN_STATISTICS_SQL),
     (cj.value_frequencies, cj.VALUE_FREQUENCIES_SQL),
     (cj.top_k, cj.TOP_K_SQL),
+    (ej.classification_metrics, ej.CLASSIFICATION_METRICS_SQL),
+    (ej.roc_auc, ej.ROC_AUC_SQL),
+    (ej.confusion_matrix, ej.CONFUSION_MATRIX_SQL),
+    (ej.roc_curve, ej.ROC_CURVE_SQL),
+    (ej.pr_curve, ej.PR_CURVE_SQL),
+    (ej.cv_summary, ej.CV_SUMMARY_SQL),
+    (ej.model_leaderboard, ej.MODEL_LEADERBOARD_SQL),
+    (ej.misclassified_rows, ej.MISCLASSIFIED_ROWS_SQL),
+    (ej.predict_threshold, ej.PREDICT_THRESHOLD_SQL),
 ]
 
 
