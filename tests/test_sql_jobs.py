@@ -6,6 +6,7 @@ import pytest
 
 from riskloom.plans import cleaning_jobs as cj
 from riskloom.plans import evaluation_jobs as ej
+from riskloom.plans import profiling_jobs as pj
 from riskloom.plans import feature_jobs as fj
 from tests.oracle import assert_same
 
@@ -45,6 +46,12 @@ CASES = [
     (ej.model_leaderboard, ej.MODEL_LEADERBOARD_SQL),
     (ej.misclassified_rows, ej.MISCLASSIFIED_ROWS_SQL),
     (ej.predict_threshold, ej.PREDICT_THRESHOLD_SQL),
+    (pj.describe, pj.DESCRIBE_SQL),
+    (pj.missing_profile, pj.MISSING_PROFILE_SQL),
+    (pj.correlated_pairs, pj.CORRELATED_PAIRS_SQL),
+    (pj.label_correlation, pj.LABEL_CORRELATION_SQL),
+    (pj.class_balance, pj.CLASS_BALANCE_SQL),
+    (pj.histogram, pj.HISTOGRAM_SQL),
 ]
 
 
