@@ -244,8 +244,8 @@ def parse_money_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def fit_frequent_values(df: DataFrame, col: str, percent: float) -> list[Any]:
     """Values whose share of non-null rows exceeds ``percent``: at most 100 / percent of them."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_t"))
-    frequent = counts.crossJoin(F.broadcast(total)).where(F.col("_n") > F.col("_t") * F.lit(percent / 100.0))
+    total = counts.agg(F.sum("_n")).scalar()
+    frequent = counts.where(F.col("_n") > total * F.lit(percent / 100.0))
     return [r[0] for r in frequent.select(col).collect()]
 
 

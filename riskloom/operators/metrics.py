@@ -89,8 +89,9 @@ def score_table(
     cum = cum.withColumnsRenamed({"cum_pos": "tp", "cum_neg": "fp"})
     totals = per_score.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     if groups:
+        # One row per group (fold or model): a table as small as the group domain.
         return cum.join(F.broadcast(totals), list(groups), "inner")
-    return cum.crossJoin(F.broadcast(totals))
+    return cum.withColumns({"P": totals.select("P").scalar(), "N": totals.select("N").scalar()})
 
 
 def roc_auc(df: DataFrame, label: str, score: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -117,7 +118,7 @@ def all_metrics(
     auc = roc_auc(df, label, score, groups)
     if groups:
         return hard.join(auc, list(groups), "left")
-    return hard.crossJoin(auc)
+    return hard.withColumn("Roc_auc", auc.scalar())
 
 
 def metrics_long(wide: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

@@ -125,12 +125,12 @@ def label_correlation(df: DataFrame, columns: Sequence[str], label: str, top: in
 def class_balance(df: DataFrame, label: str, names: dict) -> DataFrame:
     """Count and share per class, with readable class names."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("_t"))
+    total = counts.agg(F.sum("n")).scalar()
     mapping = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])
-    return counts.crossJoin(F.broadcast(total)).select(
+    return counts.select(
         F.coalesce(F.element_at(mapping, F.col(label)), F.col(label).cast("string")).alias("class"),
         "n",
-        (F.col("n") / F.col("_t")).alias("share"),
+        (F.col("n") / total).alias("share"),
     )
 
 
@@ -146,24 +146,22 @@ def histogram(df: DataFrame, col: str, bins: int, trim: tuple[float, float] | No
         bounds = values.agg(
             F.percentile("_x", F.lit(trim[0])).alias("_qlo"), F.percentile("_x", F.lit(trim[1])).alias("_qhi")
         )
-        values = values.crossJoin(F.broadcast(bounds)).where(F.col("_x").between(F.col("_qlo"), F.col("_qhi")))
-        values = values.select("_x")
+        lo_q, hi_q = bounds.select("_qlo").scalar(), bounds.select("_qhi").scalar()
+        values = values.where(F.col("_x").between(lo_q, hi_q))
     rng = values.agg(F.min("_x").alias("_mn"), F.max("_x").alias("_mx"))
     rng = rng.select(
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo"),
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"),
     )
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
+    lo, hi = rng.select("_lo").scalar(), rng.select("_hi").scalar()
+    width = (hi - lo) / F.lit(bins)
     # The bin is the number of inner edges at or below the value.
-    bin_of = sum((F.col("_x") >= F.col("_lo") + F.lit(i) * width).cast("int") for i in range(1, bins))
-    counts = values.crossJoin(F.broadcast(rng)).groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    grid = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(rng))
-    return (
-        grid.join(counts, "bin", "left")
-        .select(
-            "bin",
-            (F.col("_lo") + F.col("bin") * width).alias("lower"),
-            (F.col("_lo") + (F.col("bin") + 1) * width).alias("upper"),
-            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        )
+    bin_of = sum((F.col("_x") >= lo + F.lit(i) * width).cast("int") for i in range(1, bins))
+    counts = values.groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    grid = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    return grid.join(counts, "bin", "left").select(
+        "bin",
+        (lo + F.col("bin") * width).alias("lower"),
+        (lo + (F.col("bin") + 1) * width).alias("upper"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
     )

@@ -77,11 +77,10 @@ def undersample(df: DataFrame, label: str, id_col: str, ratio: float = 0.3, salt
 def balanced_weights(df: DataFrame, label: str, weight_col: str = "weight") -> DataFrame:
     """Row weight n / (2 * n_class): both classes weigh n / 2 in total."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
-    total = counts.agg(F.sum("_nc").alias("_n"), F.count(F.lit(1)).alias("_k"))
+    n = counts.agg(F.sum("_nc")).scalar()
+    k = counts.agg(F.count(F.lit(1))).scalar()
     # One row per class: the weight table is as small as the label's domain.
-    weights = counts.crossJoin(total).select(
-        label, (F.col("_n") / (F.col("_k") * F.col("_nc"))).alias(weight_col)
-    )
+    weights = counts.select(label, (n / (k * F.col("_nc"))).alias(weight_col))
     return df.join(F.broadcast(weights), label, "left")
 
 

@@ -80,11 +80,8 @@ def column_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def value_frequencies(df: DataFrame, col: str) -> DataFrame:
     """Count and share of each non-null value (exact text), over non-null rows."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("_total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .select(F.col(col).alias("value"), "n", (F.col("n") / F.col("_total")).alias("share"))
-    )
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.select(F.col(col).alias("value"), "n", (F.col("n") / total).alias("share"))
 
 
 def dedup_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:

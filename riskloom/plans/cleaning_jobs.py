@@ -309,11 +309,8 @@ def quantile_trim(spark: SparkSession, root: str) -> DataFrame:
         F.percentile("AMT_INCOME_TOTAL", F.lit(0.01)).alias("_lo"),
         F.percentile("AMT_INCOME_TOTAL", F.lit(0.99)).alias("_hi"),
     )
-    return (
-        apps.crossJoin(F.broadcast(bounds))
-        .where(F.col("AMT_INCOME_TOTAL").between(F.col("_lo"), F.col("_hi")))
-        .select(ID, "AMT_INCOME_TOTAL")
-    )
+    lo, hi = bounds.select("_lo").scalar(), bounds.select("_hi").scalar()
+    return apps.where(F.col("AMT_INCOME_TOTAL").between(lo, hi)).select(ID, "AMT_INCOME_TOTAL")
 
 
 QUANTILE_TRIM_SQL = """

@@ -3,8 +3,8 @@
 Each child table is aggregated by its key before any join, so every join is
 one-to-one on ``SK_ID_CURR`` and the applicant table keeps its row count. The
 whole-table statistics (the down-payment cap and the employment-length median)
-are one-row aggregates joined back as broadcast scalars; their size is one row
-whatever the input size.
+are one-row aggregates used as scalar subqueries: Spark computes each once and
+substitutes the value, with no join.
 """
 
 from __future__ import annotations
@@ -95,10 +95,10 @@ def previous_application_features(previous: DataFrame, down_payment_cap: float |
     frozen ``down_payment_cap`` is given.
     """
     if down_payment_cap is None:
-        cap = exact_quantile(previous, "AMT_DOWN_PAYMENT", 0.9, "_cap")
-        rows = previous.crossJoin(F.broadcast(cap))
+        cap = exact_quantile(previous, "AMT_DOWN_PAYMENT", 0.9, "_cap").scalar()
     else:
-        rows = previous.withColumn("_cap", F.lit(float(down_payment_cap)))
+        cap = F.lit(float(down_payment_cap))
+    rows = previous.withColumn("_cap", cap)
     down = F.col("AMT_DOWN_PAYMENT")
     rows = rows.select(
         ID,
@@ -237,13 +237,14 @@ def with_income_per_year_employed(
 ) -> DataFrame:
     """``AMT_INCOME_TOTAL / (m / 365)`` with ``m`` one table-wide median employment length.
 
-    ``median`` may be a frozen number, a one-row DataFrame with column ``_m``,
-    or None to take it from ``source`` (``df`` itself by default).
+    ``median`` may be a frozen number, a one-row DataFrame with column ``_m``
+    (used as a scalar subquery), or None to take it from ``source`` (``df``
+    itself by default).
     """
     if median is None:
         median = employment_median(source if source is not None else df)
     if isinstance(median, DataFrame):
-        joined = df.crossJoin(F.broadcast(median.select("_m")))
+        joined = df.withColumn("_m", median.select("_m").scalar())
     else:
         joined = df.withColumn("_m", F.lit(None if median is None else float(median)).cast("double"))
     value = F.try_divide(F.col("AMT_INCOME_TOTAL").cast("double"), F.col("_m") / F.lit(365.0))
