@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from riskloom.plans import cleaning_jobs as cj
+from riskloom.plans import encoding_jobs as nj
 from riskloom.plans import evaluation_jobs as ej
 from riskloom.plans import profiling_jobs as pj
+from riskloom.plans import sampling_jobs as sj
 from riskloom.plans import feature_jobs as fj
 from tests.oracle import assert_same
 
@@ -52,6 +54,13 @@ CASES = [
     (pj.label_correlation, pj.LABEL_CORRELATION_SQL),
     (pj.class_balance, pj.CLASS_BALANCE_SQL),
     (pj.histogram, pj.HISTOGRAM_SQL),
+    (nj.standard_scale, nj.STANDARD_SCALE_SQL),
+    (nj.one_hot_encode, nj.ONE_HOT_ENCODE_SQL),
+    (nj.frequency_encode, nj.FREQUENCY_ENCODE_SQL),
+    (nj.target_encode, nj.TARGET_ENCODE_SQL),
+    (nj.ordinal_encode, nj.ORDINAL_ENCODE_SQL),
+    (nj.quantile_bin, nj.QUANTILE_BIN_SQL),
+    (sj.balanced_weights, sj.BALANCED_WEIGHTS_SQL),
 ]
 
 
