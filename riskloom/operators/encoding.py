@@ -11,8 +11,6 @@ numbers and written as JSON.
 
 from __future__ import annotations
 
-import json
-import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -21,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from riskloom.functions.expressions import sanitize_name
+from riskloom.sources.sinks import read_json, write_json
 
 # The most categories a one-hot encoder turns into columns.
 MAX_ONEHOT_CATEGORIES = 1000
@@ -142,16 +141,14 @@ class TableEncoderModel:
             out = out.withColumn(prefix + c, value).drop(prefix + c + "__code")
         return out
 
-    def save(self, path: str) -> None:
-        self.table.write.mode("overwrite").parquet(os.path.join(path, "table"))
-        with open(os.path.join(path, "meta.json"), "w") as fh:
-            json.dump({"default": self.default, "kind": self.kind}, fh)
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.table.write.mode("overwrite").parquet(f"{path}/table")
+        write_json(spark, {"default": self.default, "kind": self.kind}, f"{path}/meta")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> TableEncoderModel:
-        with open(os.path.join(path, "meta.json")) as fh:
-            meta = json.load(fh)
-        return TableEncoderModel(spark.read.parquet(os.path.join(path, "table")), meta["default"], meta["kind"])
+        meta = read_json(spark, f"{path}/meta")
+        return TableEncoderModel(spark.read.parquet(f"{path}/table"), meta["default"], meta["kind"])
 
 
 def fit_frequency(df: DataFrame, columns: Sequence[str]) -> TableEncoderModel:
@@ -320,7 +317,9 @@ class ColumnEncoderModel:
             raise ValueError(f"encoded column names collide after sanitising: {dupes}")
         return [(c, sanitize_name(n)) for c, n in cols]
 
-    def transform(self, df: DataFrame, encoded_target: DataFrame | None = None) -> DataFrame:
+    def transform(self, df: DataFrame, target_from: str | None = None) -> DataFrame:
+        """Encode ``df``. With ``target_from``, target codes are read from columns
+        ``{target_from}{col}`` already present (cross-fitted training codes)."""
         out = df
         if self.scale:
             out = self.scale.transform(out, prefix="nums__")
@@ -328,7 +327,9 @@ class ColumnEncoderModel:
             out = self.onehot.transform(out)
         if self.frequency:
             out = self.frequency.transform(out, prefix="freq__")
-        if self.target:
+        if self.target and target_from is not None:
+            out = out.withColumns({f"targ__{c}": F.col(f"{target_from}{c}") for c in self.target.default})
+        elif self.target:
             out = self.target.transform(out, prefix="targ__")
         if self.ordinal:
             out = self.ordinal.transform(out, prefix="ordi__")
