@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators import neighbors as N
 from riskloom.operators import sampling as S
 from riskloom.plans.common import distinct_applicants
 from riskloom.plans.spec import UNDERSAMPLE_RATIO
@@ -48,3 +49,20 @@ def sample_rows(spark: SparkSession, root: str) -> DataFrame:
     """A seeded random sample of exactly five applicants."""
     apps = distinct_applicants(spark, root).select(ID, LABEL, "AMT_CREDIT")
     return S.sample_rows(apps, ID, 5).select(ID, LABEL, "AMT_CREDIT")
+
+
+# Unscaled numeric features the neighbour-based resamplers measure distance on.
+NEIGHBOUR_FEATURES = ["AMT_INCOME_TOTAL", "AMT_CREDIT", "DAYS_BIRTH", "REGION_POPULATION_RELATIVE"]
+
+
+def smote(spark: SparkSession, root: str) -> DataFrame:
+    """All applicants plus synthetic defaulters interpolated toward one of their five nearest defaulters."""
+    apps = distinct_applicants(spark, root).select(ID, LABEL, *NEIGHBOUR_FEATURES).dropna(subset=NEIGHBOUR_FEATURES)
+    out = N.smote(apps, ID, LABEL, NEIGHBOUR_FEATURES, ratio=UNDERSAMPLE_RATIO, k=5)
+    return out.select(ID, *NEIGHBOUR_FEATURES, LABEL, "synthetic")
+
+
+def edited_nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """Applicants whose three nearest other applicants all share their label."""
+    apps = distinct_applicants(spark, root).select(ID, LABEL, *NEIGHBOUR_FEATURES).dropna(subset=NEIGHBOUR_FEATURES)
+    return N.edited_nearest_neighbours(apps, ID, LABEL, NEIGHBOUR_FEATURES, k=3).select(ID, LABEL)

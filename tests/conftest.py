@@ -23,6 +23,7 @@ def spark():
         master="local[8]",
         shuffle_partitions=8,
         checkpoint_dir=os.path.join(scratch, "checkpoints"),
+        extra_conf={"spark.driver.memory": "8g"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
