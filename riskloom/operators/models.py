@@ -17,9 +17,11 @@ per-batch statistics), encodes with the frozen encoders and predicts.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -214,18 +216,26 @@ def prepare_training(
     cleaning_spec: CleaningSpec,
     encoding_spec: EncodingSpec,
     options: TrainingOptions = TrainingOptions(),
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> PreparedTraining:
-    """Steps 1-3 of fitting; the result feeds any learner (and every search candidate)."""
+    """Steps 1-3 of fitting; the result feeds any learner (and every search candidate).
+
+    ``keep`` is applied to the cleaned rows and to the encoded rows before the
+    statistics jobs that read them (for instance a persist or a checkpoint), so
+    those jobs do not recompute the whole lineage each time.
+    """
+    keep = keep or (lambda df: df)
     id_col, label = cleaning_spec.id_column, cleaning_spec.label
     cleaned, cleaning = C.clean(train, cleaning_spec)
-    encoder = E.fit_column_encoder(cleaned, encoding_spec, label, keep=[id_col, label])
+    cleaned = keep(cleaned)
+    encoder = fit_column_encoder_for(cleaned, encoding_spec, label, id_col)
     target_from = None
     if encoder.target is not None:
         target_cols = list(encoder.target.default)
         folded = stratified_folds(cleaned, label, id_col, options.target_folds, salt=f"target-folds:{options.seed}")
         cleaned = E.target_encode_out_of_fold(folded, target_cols, label, "fold", prefix="_oof_").drop("fold")
         target_from = "_oof_"
-    encoded = encoder.transform(cleaned, target_from=target_from)
+    encoded = keep(encoder.transform(cleaned, target_from=target_from))
     features = [name for _, name in encoder.output_columns()]
     if options.resample == "under":
         encoded = undersample(encoded, label, id_col, options.ratio, salt=f"undersample:{options.seed}")
@@ -234,6 +244,10 @@ def prepare_training(
     return PreparedTraining(encoded, cleaning, encoder, features)
 
 
+def fit_column_encoder_for(cleaned: DataFrame, encoding_spec: EncodingSpec, label: str, id_col: str) -> E.ColumnEncoderModel:
+    return E.fit_column_encoder(cleaned, encoding_spec, label, keep=[id_col, label])
+
+
 def fit_prepared(
     prepared: PreparedTraining,
     learner: str,
@@ -271,9 +285,16 @@ def fit_risk_model(
     """Clean, encode (cross-fitted), resample, weight and fit one learner on ``train``."""
     cleaning_spec = cleaning_spec or SHIPPED_CLEANING
     encoding_spec = encoding_spec or SHIPPED_ENCODING
-    prepared = prepare_training(train, cleaning_spec, encoding_spec, options)
-    prepared.frame = prepared.frame.persist()
+    cached: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        cached.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return cached[-1]
+
+    prepared = prepare_training(train, cleaning_spec, encoding_spec, options, keep=keep)
+    prepared.frame = keep(prepared.frame)
     try:
         return fit_prepared(prepared, learner, params or {}, cleaning_spec, options)
     finally:
-        prepared.frame.unpersist()
+        for df in cached:
+            df.unpersist()

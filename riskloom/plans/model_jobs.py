@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from riskloom.operators.models import RiskModel, TrainingOptions, fit_risk_model
 from riskloom.operators.sampling import stratified_split, undersample
 from riskloom.operators.statistics import dedup_rows
 from riskloom.operators.tuning import (
+    cross_validate,
     grid_candidates,
     prepare_folds,
     random_candidates,
@@ -76,6 +78,10 @@ BOOSTING_GRID = {
 }
 FOREST_CANDIDATES = 35
 BOOSTING_CANDIDATES = 100
+# Boosted candidates the selection job scores by default. MLlib runs every
+# boosting round as a few Spark jobs, so one candidate costs five fits of 150 to
+# 550 rounds; the full budget of BOOSTING_CANDIDATES is a parameter away.
+SELECTION_BOOSTING_CANDIDATES = 1
 
 # Single settings taken from the grids for the one-model jobs.
 LOGISTIC_SETTING = {"C": 0.1, "penalty": "l2", "solver": "lbfgs", "class_weight": "balanced"}
@@ -244,8 +250,14 @@ def _holdout_metrics(model: RiskModel, validation: DataFrame) -> dict[str, float
     return {m: row[m] for m in M.METRIC_NAMES}
 
 
+def boosting_candidates_for(budget: int, seed: int = 42) -> list[dict[str, Any]]:
+    """The reference setting first, then distinct random draws from the grid up to ``budget``."""
+    drawn = [c for c in random_candidates(BOOSTING_GRID, budget, seed) if c != BOOSTING_SETTING]
+    return ([BOOSTING_SETTING] + drawn)[:max(1, budget)]
+
+
 def train_and_select_model(
-    spark: SparkSession, root: str, boosting_candidates: int = BOOSTING_CANDIDATES
+    spark: SparkSession, root: str, boosting_candidates: int = SELECTION_BOOSTING_CANDIDATES
 ) -> DataFrame:
     """Train and tune the four learners on the stored training split and store the best one.
 
@@ -262,7 +274,7 @@ def train_and_select_model(
         plans = {
             "logistic_regression": grid_candidates(LOGISTIC_GRID),
             "random_forest": random_candidates(FOREST_GRID, FOREST_CANDIDATES, seed=42),
-            "gradient_boosting": random_candidates(BOOSTING_GRID, boosting_candidates, seed=42),
+            "gradient_boosting": boosting_candidates_for(boosting_candidates),
         }
         for learner, candidates in plans.items():
             result = search(train, learner, candidates, folds=folds)
@@ -298,7 +310,7 @@ def evaluate_model(spark: SparkSession, root: str, name: str = "random_forest")
     plans = {
         "logistic_regression": grid_candidates(LOGISTIC_GRID),
         "random_forest": random_candidates(FOREST_GRID, FOREST_CANDIDATES, seed=42),
-        "gradient_boosting": random_candidates(BOOSTING_GRID, BOOSTING_CANDIDATES, seed=42),
+        "gradient_boosting": boosting_candidates_for(SELECTION_BOOSTING_CANDIDATES),
     }
     rows = []
     if name in plans:
@@ -323,24 +335,44 @@ def evaluate_model(spark: SparkSession, root: str, name: str = "random_forest")
 # ---------------------------------------------------------------- experiments
 
 
-def _sweep(train: DataFrame, ratio: float, cleaning_spec: CleaningSpec = SHIPPED_CLEANING) -> tuple[float, float]:
-    options = TrainingOptions(ratio=ratio)
-    folds = prepare_folds(train, 5, cleaning_spec, SHIPPED_ENCODING, options)
+def _sweep(
+    train: DataFrame, variants: dict[Any, tuple[float, CleaningSpec]], parallelism: int = 8
+) -> dict[Any, tuple[float, float]]:
+    """Mean and population std of five held-out ROC AUCs of the boosted setting, per variant.
+
+    All variants' folds are prepared first, then every (variant, fold) fit runs
+    on one shared thread pool.
+    """
+    prepared = {
+        key: prepare_folds(train, 5, spec, SHIPPED_ENCODING, TrainingOptions(ratio=ratio))
+        for key, (ratio, spec) in variants.items()
+    }
     try:
-        result = search(train, "gradient_boosting", [BOOSTING_SETTING], refit=False, options=options,
-                        cleaning_spec=cleaning_spec, folds=folds)
+        def run(item):
+            key, folds = item
+            ratio, spec = variants[key]
+            scores = cross_validate(folds, "gradient_boosting", [BOOSTING_SETTING], spec,
+                                    TrainingOptions(ratio=ratio), parallelism=len(folds))
+            return key, [v for _, _, m, v in scores if m == "Roc_auc" and v is not None]
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism // 5)) as pool:
+            aucs = dict(pool.map(run, prepared.items()))
     finally:
-        release_folds(folds)
-    aucs = [v for _, _, m, v in result.scores if m == "Roc_auc" and v is not None]
-    mean = sum(aucs) / len(aucs)
-    std = (sum((a - mean) ** 2 for a in aucs) / len(aucs)) ** 0.5
-    return mean, std
+        for folds in prepared.values():
+            release_folds(folds)
+    out = {}
+    for key, values in aucs.items():
+        mean = sum(values) / len(values)
+        out[key] = (mean, (sum((a - mean) ** 2 for a in values) / len(values)) ** 0.5)
+    return out
 
 
 def undersampling_ratio_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validated ROC AUC of one boosted setting at undersampling ratios 0.5 to 0.2."""
     train, _ = _parts(spark, root)
-    rows = [(ratio, *_sweep(train, ratio)) for ratio in (0.5, 0.45, 0.4, 0.3, 0.2)]
+    ratios = (0.5, 0.45, 0.4, 0.3, 0.2)
+    result = _sweep(train, {r: (r, SHIPPED_CLEANING) for r in ratios})
+    rows = [(r, *result[r]) for r in ratios]
     return spark.createDataFrame(rows, "ratio double, Roc_auc_mean double, Roc_auc_std double")
 
 
@@ -348,10 +380,11 @@ def child_table_ablation(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validated ROC AUC with all inputs and without instalment and point-of-sale features."""
     train, _ = _parts(spark, root)
     reduced = CleaningSpec(keep_features=[c for c in SHIPPED_CLEANING.keep_features if c not in INSTALLMENT_POS_COLUMNS])
-    rows = [
-        ("all_tables", *_sweep(train, UNDERSAMPLE_RATIO)),
-        ("without_installments_pos", *_sweep(train, UNDERSAMPLE_RATIO, reduced)),
-    ]
+    result = _sweep(train, {
+        "all_tables": (UNDERSAMPLE_RATIO, SHIPPED_CLEANING),
+        "without_installments_pos": (UNDERSAMPLE_RATIO, reduced),
+    })
+    rows = [(variant, *values) for variant, values in result.items()]
     return spark.createDataFrame(rows, "variant string, Roc_auc_mean double, Roc_auc_std double")
 
 

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import profiling as P
+from riskloom.operators.cleaning import clean
 from riskloom.operators.statistics import numeric_columns
 from riskloom.plans.common import distinct_applicants
+from riskloom.plans.model_jobs import _parts
+from riskloom.plans.spec import SHIPPED_CLEANING
 from riskloom.sources.schemas import SCHEMAS
 
 ID = "SK_ID_CURR"
@@ -141,3 +144,44 @@ SELECT CAST(row_number() OVER (ORDER BY missing DESC, column_name) AS INTEGER) A
        CAST(missing AS BIGINT) AS missing, missing * 1.0 / (SELECT count(*) FROM d) AS share
 FROM l WHERE missing > 0 ORDER BY rank LIMIT 15
 """
+
+
+def profile_training_data(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of the training split as the profiling view shows it (gaps kept), in long form.
+
+    Rows are (profile, item, statistic, value): describe statistics of every
+    numeric column, missing shares, nullity and pairwise correlations, label
+    correlations, class balance and the 15-bin histogram of EXT_SOURCE_2.
+    """
+    train, _ = _parts(spark, root)
+    view, _ = clean(train, SHIPPED_CLEANING, impute_missing=False, cast=False)
+    view = view.persist()
+    numeric = numeric_columns(view, exclude=(ID, LABEL))
+    parts = []
+    described = P.describe(view, numeric)
+    parts.append(described.select(
+        F.lit("describe").alias("profile"), F.col("column_name").alias("item"),
+        F.expr("stack(8, 'count', CAST(count AS DOUBLE), 'mean', mean, 'std', std, 'min', min, "
+               "'q25', q25, 'q50', q50, 'q75', q75, 'max', max) AS (statistic, value)"),
+    ))
+    missing = P.missing_profile(view, top=15)
+    parts.append(missing.select(F.lit("missing").alias("profile"), F.col("column_name").alias("item"),
+                                F.lit("share").alias("statistic"), F.col("share").alias("value")))
+    top = [r["column_name"] for r in missing.collect()]
+    for name, pairs in (("nullity_correlation", P.nullity_correlation(view, top)),
+                        ("correlated_pairs", P.correlated_pairs(view, numeric, 0.7))):
+        parts.append(pairs.select(F.lit(name).alias("profile"), F.concat_ws("|", "col_a", "col_b").alias("item"),
+                                  F.lit("r").alias("statistic"), F.col("r").alias("value")))
+    parts.append(P.label_correlation(view, numeric, LABEL, top=10).select(
+        F.lit("label_correlation").alias("profile"), F.col("column_name").alias("item"),
+        F.lit("abs_r").alias("statistic"), F.col("abs_r").alias("value")))
+    parts.append(P.class_balance(view, LABEL, CLASS_NAMES).select(
+        F.lit("class_balance").alias("profile"), F.col("class").alias("item"),
+        F.lit("share").alias("statistic"), F.col("share").alias("value")))
+    parts.append(P.histogram(view, "EXT_SOURCE_2", 15, trim=(0.01, 0.999)).select(
+        F.lit("histogram_EXT_SOURCE_2").alias("profile"), F.col("bin").cast("string").alias("item"),
+        F.lit("n").alias("statistic"), F.col("n").cast("double").alias("value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
