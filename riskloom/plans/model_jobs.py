@@ -22,7 +22,6 @@ from riskloom.operators.cleaning import clean
 from riskloom.operators.encoding import fit_column_encoder
 from riskloom.operators.models import RiskModel, TrainingOptions, fit_risk_model
 from riskloom.operators.sampling import stratified_split, undersample
-from riskloom.operators.statistics import dedup_rows
 from riskloom.operators.tuning import (
     cross_validate,
     grid_candidates,
@@ -128,7 +127,7 @@ def build_training_dataset(spark: SparkSession, root: str) -> DataFrame:
     taken over all application rows, copies included, as the feature defines.
     """
     apps = read_table(spark, root, "application")
-    distinct, _ = dedup_rows(apps)
+    distinct = distinct_applicants(spark, root, "application")
     history = [read_table(spark, root, n) for n in (
         "bureau", "bureau_balance", "previous_application", "credit_card_balance",
         "installments_payments", "pos_cash_balance")]
