@@ -18,10 +18,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from riskloom.functions.expressions import coerce, map_values, null_sentinel, parse_money
 from riskloom.functions.hashing import uniform
+from riskloom.operators.ranking import running_totals
 from riskloom.operators.statistics import mode_frame
 from riskloom.plans.spec import CleaningSpec
 
@@ -151,14 +151,15 @@ def impute_prior(df: DataFrame, col: str, id_col: str, salt: str | None = None)
     """
     salt = salt or f"prior:{col}"
     observed = df.where(F.col(col).isNotNull())
-    counts = observed.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    # Cumulative counts over the distinct values only (one row per value).
-    w = Window.orderBy(F.col(col)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("_n").over(Window.partitionBy())
-    intervals = counts.select(
+    counts = observed.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).withColumn("_h", F.xxhash64(col).cast("double"))
+    # Intervals follow a fixed hash order of the distinct values; cumulative counts come from
+    # bucketed running totals, so no single task orders all distinct values.
+    total = counts.agg(F.sum("_n")).scalar()
+    cum = running_totals(counts, "_h", ["_n"], descending=False)
+    intervals = cum.select(
         F.col(col).alias("_value"),
-        ((F.sum("_n").over(w) - F.col("_n")) / total).alias("_lo"),
-        (F.sum("_n").over(w) / total).alias("_hi"),
+        ((F.col("cum__n") - F.col("_n")) / total).alias("_lo"),
+        (F.col("cum__n") / total).alias("_hi"),
     )
     b = F.lit(PRIOR_BUCKETS)
     intervals = intervals.withColumn(
