@@ -11,7 +11,7 @@ recipe's batch scoring treats a new batch.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -364,21 +364,30 @@ class CleaningModel:
         return CleaningModel(spec=spec, **d)
 
 
+def apply_steps(df: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Run custom table-to-table functions in order (``DataFrame.transform``)."""
+    for step in steps:
+        df = df.transform(step)
+    return df
+
+
 def clean(
     df: DataFrame,
     spec: CleaningSpec,
     fitted: CleaningModel | None = None,
     impute_missing: bool = True,
     cast: bool = True,
+    steps: Sequence[Callable[[DataFrame], DataFrame]] = (),
 ) -> tuple[DataFrame, CleaningModel]:
     """Select, map, impute, parse money, merge rare, cast, clip.
 
     With ``fitted`` the frozen statistics are used; otherwise they are taken
     from ``df``. ``impute_missing=False, cast=False`` gives the profiling view,
-    where gaps stay visible.
+    where gaps stay visible. ``steps`` are custom table functions run right
+    after the selection.
     """
     carry = [c for c in (spec.id_column, spec.label) if c]
-    out = select_features(df, spec.keep_features, carry=carry)
+    out = apply_steps(select_features(df, spec.keep_features, carry=carry), steps)
     out = apply_mappings(out, spec.value_mappings, label=spec.label)
     fills: dict[str, Any] = {}
     if impute_missing:

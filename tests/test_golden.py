@@ -179,3 +179,13 @@ def test_histogram_edges(spark):
     const = spark.createDataFrame([(2.0,), (2.0,)], "x double")
     rows = P.histogram(const, "x", 5).orderBy("bin").collect()
     assert close(rows[0].lower, 1.5) and close(rows[-1].upper, 2.5) and sum(r.n for r in rows) == 2
+
+
+def test_custom_steps_run_after_selection(spark):
+    from riskloom.plans.spec import CleaningSpec
+
+    spec = CleaningSpec(keep_features=["x"], value_mappings={}, missing_handling={}, type_coercion={},
+                        clip_features={}, label="y", id_column="id")
+    df = spark.createDataFrame([(1, 0, 2.0, "drop me")], "id long, y long, x double, other string")
+    out, _ = C.clean(df, spec, steps=[lambda d: d.withColumn("x", F.col("x") * 10)])
+    assert out.columns == ["id", "y", "x"] and out.first().x == 20.0
