@@ -9,7 +9,9 @@ stored by name next to it so later jobs (scoring, attributions) reuse them.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -26,6 +28,7 @@ from riskloom.operators.tuning import (
     cross_validate,
     grid_candidates,
     prepare_folds,
+    SearchResult,
     random_candidates,
     release_folds,
     search,
@@ -42,7 +45,7 @@ from riskloom.plans.spec import (
     CleaningSpec,
 )
 from riskloom.session import work_path
-from riskloom.sources.sinks import exists, load_dataset, store_dataset, write_scores_csv
+from riskloom.sources.sinks import exists, load_dataset, read_json, store_dataset, write_json, write_scores_csv
 from riskloom.sources.tables import read_table
 
 ID = "SK_ID_CURR"
@@ -117,6 +120,42 @@ def model_path(spark: SparkSession, root: str, name: str) -> str:
     return work_path(spark, "models", _slug(root), name)
 
 
+def _search_key(learner: str, candidates: list[dict[str, Any]], options: TrainingOptions, spec: CleaningSpec) -> str:
+    text = json.dumps([learner, candidates, options.__dict__, spec.__dict__], sort_keys=True, default=str)
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
+def stored_search(
+    spark: SparkSession,
+    root: str,
+    learner: str,
+    candidates: list[dict[str, Any]],
+    folds: Callable[[], list] | None = None,
+    options: TrainingOptions = TrainingOptions(),
+    spec: CleaningSpec = SHIPPED_CLEANING,
+) -> SearchResult:
+    """A search over the stored training split, kept below the work folder and reused.
+
+    The key covers the learner, the candidates, the training options and the
+    cleaning spec, so a stored result is only reused for the same search.
+    ``folds`` supplies prepared folds to share between searches.
+    """
+    base = work_path(spark, "searches", _slug(root), f"{learner}-{_search_key(learner, candidates, options, spec)}")
+    try:
+        meta = read_json(spark, f"{base}/result")
+        model = RiskModel.load(spark, f"{base}/model")
+        return SearchResult(learner, meta["candidates"], [tuple(x) for x in meta["scores"]], meta["best"], model)
+    except FileNotFoundError:
+        pass
+    train, _ = _parts(spark, root)
+    result = search(train, learner, candidates, options=options, cleaning_spec=spec,
+                    folds=folds() if folds is not None else None)
+    result.best_model.save(spark, f"{base}/model")
+    write_json(spark, {"candidates": result.candidates, "scores": result.scores, "best": result.best_index},
+               f"{base}/result")
+    return result
+
+
 # ---------------------------------------------------------------- the stored training split
 
 
@@ -226,21 +265,16 @@ def dummy_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold grid search of logistic regression over C: (C, fold, metric, value); refits the best."""
-    train, _ = _parts(spark, root)
     candidates = grid_candidates(LOGISTIC_GRID)
-    result = search(train, "logistic_regression", candidates)
-    result.best_model.save(spark, model_path(spark, root, "logistic_regression_search"))
+    result = stored_search(spark, root, "logistic_regression", candidates)
     rows = [(float(candidates[ci]["C"]), fi, m, v) for ci, fi, m, v in result.scores]
     return spark.createDataFrame(rows, "C double, fold int, metric string, value double")
 
 
 def random_search(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold random search of 35 forests from the reference grid; refits the best."""
-    train, _ = _parts(spark, root)
     candidates = random_candidates(FOREST_GRID, FOREST_CANDIDATES, seed=42)
-    result = search(train, "random_forest", candidates)
-    result.best_model.save(spark, model_path(spark, root, "random_forest_search"))
-    return result.scores_frame(spark)
+    return stored_search(spark, root, "random_forest", candidates).scores_frame(spark)
 
 
 def _holdout_metrics(model: RiskModel, validation: DataFrame) -> dict[str, float]:
@@ -260,28 +294,35 @@ def train_and_select_model(
 ) -> DataFrame:
     """Train and tune the four learners on the stored training split and store the best one.
 
-    Folds are prepared once and shared by all searched learners. Output rows:
-    (model, metric, value, source): cross-validated means of the best
-    candidate for searched learners, validation scores for the dummy. The best
-    non-baseline learner by Roc_auc is stored as ``best_model`` and under its name.
+    Folds are prepared once (only when a search is not stored yet) and shared
+    by all searched learners. Output rows: (model, metric, value, source):
+    cross-validated means of the best candidate for searched learners,
+    validation scores for the dummy. The best non-baseline learner by Roc_auc
+    is stored as ``best_model`` and under its name, and the ranking that names
+    the best and the worst learner is stored as ``leaderboard``.
     """
     train, validation = _parts(spark, root)
-    folds = prepare_folds(train, 5)
+    plans = {
+        "logistic_regression": grid_candidates(LOGISTIC_GRID),
+        "random_forest": random_candidates(FOREST_GRID, FOREST_CANDIDATES, seed=42),
+        "gradient_boosting": boosting_candidates_for(boosting_candidates),
+    }
+    shared: list = []
+
+    def folds() -> list:
+        if not shared:
+            shared.extend(prepare_folds(train, 5))
+        return shared
+
     rows = []
     results = {}
     try:
-        plans = {
-            "logistic_regression": grid_candidates(LOGISTIC_GRID),
-            "random_forest": random_candidates(FOREST_GRID, FOREST_CANDIDATES, seed=42),
-            "gradient_boosting": boosting_candidates_for(boosting_candidates),
-        }
         for learner, candidates in plans.items():
-            result = search(train, learner, candidates, folds=folds)
-            results[learner] = result
-            for m, v in result.mean_scores().items():
+            results[learner] = stored_search(spark, root, learner, candidates, folds=folds)
+            for m, v in results[learner].mean_scores().items():
                 rows.append((learner, m, v, "cv"))
     finally:
-        release_folds(folds)
+        release_folds(shared)
     dummy = fit_risk_model(train, "dummy_classifier", {})
     for m, v in _holdout_metrics(dummy, validation).items():
         rows.append(("dummy_classifier", m, v, "holdout"))
@@ -290,7 +331,11 @@ def train_and_select_model(
     for name, result in results.items():
         result.best_model.save(spark, model_path(spark, root, f"{name}_best"))
     results[best].best_model.save(spark, model_path(spark, root, "best_model"))
-    return spark.createDataFrame(rows, "model string, metric string, value double, source string")
+    results[best].best_model.save(spark, model_path(spark, root, best))
+    selection = spark.createDataFrame(rows, "model string, metric string, value double, source string")
+    # The ranking names the best and the worst learner by Roc_auc.
+    model_ranking(spark, selection).write.mode("overwrite").parquet(model_path(spark, root, "leaderboard"))
+    return selection
 
 
 def model_ranking(spark: SparkSession, selection: DataFrame) -> DataFrame:
@@ -313,7 +358,7 @@ def evaluate_model(spark: SparkSession, root: str, name: str = "random_forest")
     }
     rows = []
     if name in plans:
-        result = search(train, name, plans[name])
+        result = stored_search(spark, root, name, plans[name])
         model = result.best_model
         rows += [("cv", m, v) for m, v in result.mean_scores().items()]
     else:
