@@ -26,6 +26,7 @@ from pyspark.sql.window import Window
 from riskloom.functions.hashing import uniform
 from riskloom.operators.ranking import exact_rank
 from riskloom.operators.sampling import class_counts
+from riskloom.session import shared_folder
 
 
 def _coords(features: Sequence[str]) -> list[str]:
@@ -45,6 +46,7 @@ def nearest_neighbors(
     A row never counts as its own neighbour (same id). Rank 1 is the nearest;
     equal distances rank by the smaller neighbour id.
     """
+    shared_folder(queries.sparkSession)
     xs = _coords(features)
     q = queries.select(F.col(id_col).alias("_qid"), *[F.col(f).cast("double").alias(x) for f, x in zip(features, xs)])
     ref = reference.select(F.col(id_col).alias("_rid"), *[F.col(f).cast("double").alias(f"_r{x}") for f, x in zip(features, xs)])

@@ -8,6 +8,7 @@ the running session; a caller sets it only when it is unset (tests, local runs).
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -58,15 +59,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return current
 
 
-def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared checkpoint folder for tables and models a job keeps.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, also registered for ``DataFrame.checkpoint``.
 
-    Raises when the session names no shared folder: a machine-local temporary
-    folder would not be visible to other executors on a cluster.
+    A cluster names it in ``spark.checkpoint.dir``. Only a local-mode session
+    without it gets a fresh scratch folder of its own; on a cluster a missing
+    setting is an error, as a machine-local folder is not shared by executors.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; name a shared folder for job outputs"
-        )
-    return os.path.join(root, "riskloom", *parts)
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for job outputs")
+        root = tempfile.mkdtemp(prefix="riskloom-")
+    return ensure_checkpoint_dir(spark, root)
+
+
+def work_path(spark: SparkSession, *parts: str) -> str:
+    """A path below the shared checkpoint folder for tables and models a job keeps."""
+    return os.path.join(shared_folder(spark), "riskloom", *parts)
