@@ -106,10 +106,25 @@ SETTINGS = {
 BASELINES = {"dummy_classifier", "logistic_regression"}
 
 
+def _code_fingerprint() -> str:
+    """A digest of the library's own source, so stored results of other code versions are never reused."""
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(package)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as fh:
+                digest.update(name.encode() + fh.read())
+    return digest.hexdigest()[:10]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
 def _slug(root: str) -> str:
+    """Folder name for the stored results of one input folder under this code version."""
     absolute = os.path.abspath(root) if "://" not in root else root
     digest = hashlib.sha1(absolute.encode()).hexdigest()[:12]
-    return f"{os.path.basename(absolute.rstrip('/'))}-{digest}"
+    return f"{os.path.basename(absolute.rstrip('/'))}-{digest}-{CODE_FINGERPRINT}"
 
 
 def dataset_path(spark: SparkSession, root: str) -> str:

@@ -189,3 +189,16 @@ def test_custom_steps_run_after_selection(spark):
     df = spark.createDataFrame([(1, 0, 2.0, "drop me")], "id long, y long, x double, other string")
     out, _ = C.clean(df, spec, steps=[lambda d: d.withColumn("x", F.col("x") * 10)])
     assert out.columns == ["id", "y", "x"] and out.first().x == 20.0
+
+
+def test_csv_reader_declares_types_and_nulls(spark, tmp_path):
+    from riskloom.sources.tables import read_csv_table
+
+    # A made-up export with empty fields, NA tokens and text in a numeric column.
+    path = tmp_path / "bureau_balance.csv"
+    path.write_text("SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n1,-1,C\n1,,X\n2,NA,\n3,n/a,0\n")
+    df = read_csv_table(spark, str(path), "bureau_balance")
+    assert [f.dataType.typeName() for f in df.schema.fields] == ["long", "long", "string"]
+    rows = sorted(df.collect(), key=lambda r: (r.SK_ID_BUREAU, r.MONTHS_BALANCE is None))
+    assert [(r.SK_ID_BUREAU, r.MONTHS_BALANCE, r.STATUS) for r in rows] == [
+        (1, -1, "C"), (1, None, "X"), (2, None, None), (3, None, "0")]
