@@ -51,7 +51,7 @@ class TrainingOptions:
 
 
 def mllib_learner(name: str, params: dict[str, Any], weight_col: str | None, n_rows: int | None = None):
-    """An MLlib classifier for a learner name and reference-style hyperparameters.
+    """An MLlib classifier for a learner name and scikit-learn-style hyperparameter names.
 
     Settings MLlib lacks (min_samples_split, max_leaf_nodes, num_leaves,
     reg_alpha, reg_lambda, min_child_samples beyond a node minimum) are kept in

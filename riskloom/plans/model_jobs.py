@@ -51,7 +51,7 @@ from riskloom.sources.tables import read_table
 ID = "SK_ID_CURR"
 LABEL = "TARGET"
 
-# Hyperparameter grids of the four learners, in reference parameter names.
+# Hyperparameter grids of the recipe's learners, in scikit-learn-style parameter names.
 LOGISTIC_GRID = {"C": [0.01, 0.1], "penalty": ["l2"], "solver": ["lbfgs"], "class_weight": ["balanced"]}
 FOREST_GRID = {
     "max_depth": [5, 6, 8, 10],
@@ -253,12 +253,12 @@ def logistic_regression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def random_forest(spark: SparkSession, root: str) -> DataFrame:
-    """Validation default probabilities of a random forest from the reference grid."""
+    """Validation default probabilities of a random forest with one setting of the forest grid."""
     return _validation_scores(spark, root, "random_forest")
 
 
 def gradient_boosting(spark: SparkSession, root: str) -> DataFrame:
-    """Validation default probabilities of boosted trees from the reference grid."""
+    """Validation default probabilities of boosted trees with one setting of the boosting grid."""
     return _validation_scores(spark, root, "gradient_boosting")
 
 
@@ -287,7 +287,7 @@ def grid_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def random_search(spark: SparkSession, root: str) -> DataFrame:
-    """Five-fold random search of 35 forests from the reference grid; refits the best."""
+    """Five-fold random search of 35 forests from the forest grid; refits the best."""
     candidates = random_candidates(FOREST_GRID, FOREST_CANDIDATES, seed=42)
     return stored_search(spark, root, "random_forest", candidates).scores_frame(spark)
 
@@ -299,7 +299,7 @@ def _holdout_metrics(model: RiskModel, validation: DataFrame) -> dict[str, float
 
 
 def boosting_candidates_for(budget: int, seed: int = 42) -> list[dict[str, Any]]:
-    """The reference setting first, then distinct random draws from the grid up to ``budget``."""
+    """The recipe's boosting setting first, then distinct random draws from the grid up to ``budget``."""
     drawn = [c for c in random_candidates(BOOSTING_GRID, budget, seed) if c != BOOSTING_SETTING]
     return ([BOOSTING_SETTING] + drawn)[:max(1, budget)]
 
