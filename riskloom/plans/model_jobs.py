@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -22,7 +23,7 @@ from riskloom.functions.hashing import uniform
 from riskloom.operators import metrics as M
 from riskloom.operators.cleaning import clean
 from riskloom.operators.encoding import fit_column_encoder
-from riskloom.operators.models import RiskModel, TrainingOptions, fit_risk_model
+from riskloom.operators.models import RiskModel, TrainingOptions, fit_prepared, fit_risk_model
 from riskloom.operators.sampling import stratified_split, undersample
 from riskloom.operators.tuning import (
     cross_validate,
@@ -395,32 +396,42 @@ def evaluate_model(spark: SparkSession, root: str, name: str = "random_forest")
 
 
 def _sweep(
-    train: DataFrame, variants: dict[Any, tuple[float, CleaningSpec]], parallelism: int = 8
+    train: DataFrame, variants: dict[Any, tuple[float, CleaningSpec]], parallelism: int = 16
 ) -> dict[Any, tuple[float, float]]:
     """Mean and population std of five held-out ROC AUCs of the boosted setting, per variant.
 
-    All variants' folds are prepared first, then every (variant, fold) fit runs
-    on one shared thread pool.
+    All variants' folds are prepared first; then every (variant, fold) fit runs
+    on one thread pool (boosting rounds are latency-bound Spark jobs, so fits
+    overlap well) and writes its held-out scores; one grouped metrics job
+    scores them all.
     """
+    keys = list(variants)
     prepared = {
-        key: prepare_folds(train, 5, spec, SHIPPED_ENCODING, TrainingOptions(ratio=ratio))
-        for key, (ratio, spec) in variants.items()
+        i: prepare_folds(train, 5, variants[key][1], SHIPPED_ENCODING, TrainingOptions(ratio=variants[key][0]))
+        for i, key in enumerate(keys)
     }
+    spark = train.sparkSession
+    scores_root = work_path(spark, "sweep-scores", uuid.uuid4().hex)
+
+    def run(task) -> None:
+        i, fold = task
+        ratio, spec = variants[keys[i]]
+        model = fit_prepared(fold.prepared, "gradient_boosting", BOOSTING_SETTING, spec,
+                             TrainingOptions(ratio=ratio), n_rows=fold.n_train)
+        scored = model.score_encoded(fold.held_out).select(F.col(LABEL).cast("long").alias(LABEL), "probability")
+        scored.write.mode("overwrite").parquet(f"{scores_root}/variant={i}/fold={fold.index}")
+
     try:
-        def run(item):
-            key, folds = item
-            ratio, spec = variants[key]
-            scores = cross_validate(folds, "gradient_boosting", [BOOSTING_SETTING], spec,
-                                    TrainingOptions(ratio=ratio), parallelism=len(folds))
-            return key, [v for _, _, m, v in scores if m == "Roc_auc" and v is not None]
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism // 5)) as pool:
-            aucs = dict(pool.map(run, prepared.items()))
+        tasks = [(i, fold) for i, folds in prepared.items() for fold in folds]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            list(pool.map(run, tasks))
     finally:
         for folds in prepared.values():
             release_folds(folds)
+    auc = M.roc_auc(spark.read.parquet(scores_root), LABEL, "probability", groups=["variant", "fold"]).collect()
     out = {}
-    for key, values in aucs.items():
+    for i, key in enumerate(keys):
+        values = [r["Roc_auc"] for r in auc if r["variant"] == i and r["Roc_auc"] is not None]
         mean = sum(values) / len(values)
         out[key] = (mean, (sum((a - mean) ** 2 for a in values) / len(values)) ** 0.5)
     return out
