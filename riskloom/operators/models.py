@@ -53,10 +53,10 @@ class TrainingOptions:
 def mllib_learner(name: str, params: dict[str, Any], weight_col: str | None, n_rows: int | None = None):
     """An MLlib classifier for a learner name and scikit-learn-style hyperparameter names.
 
-    Settings MLlib lacks (min_samples_split, max_leaf_nodes, num_leaves,
-    reg_alpha, reg_lambda, min_child_samples beyond a node minimum) are kept in
-    the candidate's record but have no effect; ``num_leaves`` and
-    ``max_leaf_nodes`` cap the depth at ceil(log2(leaves)).
+    Settings MLlib lacks (min_samples_split, reg_alpha, reg_lambda) are kept
+    in the candidate's record but have no effect; ``min_split_gain`` is on
+    another scale than MLlib's information gain and is not mapped;
+    ``num_leaves`` and ``max_leaf_nodes`` cap the depth at ceil(log2(leaves)).
     """
     p = dict(params)
     if name == "logistic_regression":
@@ -94,7 +94,6 @@ def mllib_learner(name: str, params: dict[str, Any], weight_col: str | None, n_r
             subsamplingRate=float(p.get("subsample", 1.0)) if bagging > 0 else 1.0,
             featureSubsetStrategy="all" if colsample >= 1.0 else str(colsample),
             minInstancesPerNode=int(p.get("min_child_samples", 1)),
-            minInfoGain=float(p.get("min_split_gain", 0.0)),
             seed=int(p.get("seed", 42)),
         )
     raise ValueError(f"unknown learner {name!r}; expected one of {LEARNERS}")
