@@ -2,8 +2,9 @@
 
 Each profile is one or two aggregation jobs over the whole table (all columns
 in one ``agg``), unpivoted into long rows afterwards. Correlations are
-pairwise-complete Pearson coefficients from ``regr_*`` moments, null when a
-column is constant, instead of ``corr``, which fails on a zero variance.
+pairwise-complete Pearson coefficients from ``regr_*`` moments grouped per
+column pair, null when a column is constant, instead of ``corr``, which fails
+on a zero variance.
 """
 
 from __future__ import annotations
@@ -83,17 +84,32 @@ def pearson(x: Column, y: Column) -> Column:
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(col_a, col_b, r) for every pair col_a < col_b by name, from one aggregation."""
+    """(col_a, col_b, r) for every pair col_a < col_b by name.
+
+    Each row is unpivoted into one (pair, x, y) row per column pair where both
+    values are present, and the Pearson moments are a grouped aggregate per
+    pair: Spark combines them per partition (one partial row per pair), so the
+    work is linear in the rows and no aggregation is as wide as all pairs.
+    """
     names = sorted(columns)
     pairs = list(combinations(names, 2))
+    spark = df.sparkSession
     if not pairs:
-        return df.sparkSession.createDataFrame([], "col_a string, col_b string, r double")
-    aggs = [
-        pearson(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"p{i}__r") for i, (a, b) in enumerate(pairs)
+        return spark.createDataFrame([], "col_a string, col_b string, r double")
+    cells = [
+        F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for i, (a, b) in enumerate(pairs)
     ]
-    wide = df.agg(*aggs)
-    items = ", ".join(f"'{a}', '{b}', `p{i}__r`" for i, (a, b) in enumerate(pairs))
-    return wide.selectExpr(f"stack({len(pairs)}, {items}) AS (col_a, col_b, r)")
+    long = df.select(F.explode(F.array(*cells)).alias("c")).select("c.pair", "c.x", "c.y")
+    long = long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    moments = long.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.regr_sxy("y", "x").alias("_sxy"), F.regr_sxx("y", "x").alias("_sxx"), F.regr_syy("y", "x").alias("_syy"),
+    )
+    r = F.when(F.col("_n") >= 2, F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy"))))
+    # One row per column pair of the schema: a table bounded by the column count.
+    names_table = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string")
+    return names_table.join(F.broadcast(moments), "pair", "left").select("col_a", "col_b", r.alias("r"))
 
 
 def correlated_pairs(df: DataFrame, columns: Sequence[str], threshold: float = 0.7) -> DataFrame:
