@@ -94,8 +94,8 @@ FOREST_SETTING = {
     "class_weight": "balanced",
 }
 BOOSTING_SETTING = {
-    "max_depth": 5, "n_estimators": 150, "learning_rate": 0.06, "num_leaves": 30,
-    "min_child_samples": 20, "min_split_gain": 0.01, "subsample": 0.75, "bagging_freq": 1,
+    "max_depth": 5, "n_estimators": 150, "learning_rate": 0.03, "num_leaves": 30,
+    "min_child_samples": 50, "min_split_gain": 0.01, "subsample": 0.75, "bagging_freq": 1,
     "colsample_bytree": 0.8, "reg_alpha": 0.1, "reg_lambda": 0.5, "class_weight": "balanced",
 }
 SETTINGS = {
