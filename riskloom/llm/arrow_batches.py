@@ -7,8 +7,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Text bytes handled at once; working arrays are a small multiple of it.
-SLICE_BYTES = 8 << 20
+#: Text bytes handled at once; working arrays take up to a hundred times as much.
+SLICE_BYTES = 1 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -88,7 +88,11 @@ class WordEndEncoder:
         self._between = ranks[b"\n\0"]  # pieces hold no white space, so this id only separates words
         self._piece = regex.compile(WORD_END_PIECES + r"|\n")
         self._odd = regex.compile("|".join(["\0", *map(regex.escape, added)]))
-        self._library = Tokenizer.from_file(path)
+        self._path = path
+
+    @functools.cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_file(self._path)
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each word's ids begin (one more entry for the end)."""

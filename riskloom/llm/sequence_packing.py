@@ -21,6 +21,8 @@ from riskloom.llm.bpe import tokenizer_file, word_end_encoder
 
 CONTEXT = 4096
 END_ID = 2
+#: Text bytes encoded at once; more share more distinct words.
+ENCODED_BYTES = 4 << 20
 
 
 def binary_pieces(tokens: int, context: int = CONTEXT) -> list[int]:
@@ -48,7 +50,7 @@ def pack_sequences(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_end_encoder(tokenizer)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             ids, begins = encoder.encode_column(batch.column("text"))
             ids = np.insert(ids, begins[1:], end_id).astype("<u4")
             tokens = np.diff(begins) + 1

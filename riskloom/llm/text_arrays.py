@@ -25,7 +25,7 @@ WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
 
-@functools.lru_cache(4)
+@functools.lru_cache(2)
 def _powers(base: int, size: int) -> np.ndarray:
     """base**0 ... base**(size - 1) modulo 2**64."""
     steps = np.full(size, base, np.uint64)
@@ -71,7 +71,7 @@ class TextBytes:
     def hashes(self, begin: np.ndarray, end: np.ndarray, data: np.ndarray | None = None) -> np.ndarray:
         """A hash of the bytes of each span."""
         data = self.data if data is None else data
-        size = 1 << max(23, int(len(data)).bit_length())
+        size = 1 << max(20, len(data).bit_length())
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(BYTE_VALUES[data] * _powers(BASE, size)[: len(data)], out=sums[1:])
         return mixed((sums[end] - sums[begin]) * _powers(BASE_INVERSE, size)[begin])
