@@ -62,7 +62,8 @@ def map_values(
     ).cast(output_type)
     base = F.when(col.isNull(), F.lit(None).cast(output_type))
     expr = base if expr is None else expr.when(col.isNull(), F.lit(None).cast(output_type))
-    return expr.when(kept.isNotNull(), kept).otherwise(failure)
+    # A number passes through; text must be named in the mapping, even text that reads as a number.
+    return expr.when(kept.isNotNull() & (F.typeof(col) != "string"), kept).otherwise(failure)
 
 
 def null_sentinel(c: str | Column, sentinel: Any) -> Column:
@@ -83,12 +84,15 @@ def parse_money(c: str | Column) -> Column:
     ``n/a``, ``nan``, ``inf``) and null give null.
     """
     stripped = F.trim(F.regexp_replace(_col(c), r"[$,]", ""))
-    stripped = F.regexp_replace(stripped, r"^\s+|\s+$", "")
+    stripped = F.regexp_replace(stripped, r"(?U)^\s+|\s+$", "")  # (?U): all Unicode white space
     return F.when(stripped.rlike(PLAIN_NUMBER_PATTERN), stripped.try_cast("double"))
 
 
 def coerce(c: str | Column, kind: str) -> Column:
-    """Cast to ``int`` (truncating toward zero), ``float``, ``str`` or ``bool``; null stays null."""
+    """Cast to ``int`` (truncating toward zero), ``float``, ``str`` or ``bool``; null stays null.
+
+    As a ``bool``, a number is true unless it is 0, and text unless it is empty, whatever it says.
+    """
     col = _col(c)
     if kind == "int":
         return col.cast("int")
@@ -97,7 +101,9 @@ def coerce(c: str | Column, kind: str) -> Column:
     if kind == "str":
         return col.cast("string")
     if kind == "bool":
-        return col.cast("boolean")
+        return F.when(F.typeof(col) == "string", F.length(col.cast("string")) > 0).otherwise(
+            col.try_cast("double") != 0
+        )
     raise ValueError(f"unknown type {kind!r}")
 
 

@@ -344,13 +344,16 @@ class CleaningModel:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Clean ``df``: id and label (when present) lead, then the whitelisted columns."""
-        return clean(
+        out, used = clean(
             df,
             self.spec,
             fitted=None if self.stats == "batch" else self,
             impute_missing=self.impute,
             cast=self.cast,
-        )[0]
+        )
+        # A column without any value in the batch has no fill of its own; the training fill stands in.
+        gaps = {c: self.fills[c] for c, v in used.fills.items() if v is None and self.fills.get(c) is not None}
+        return out.fillna(gaps) if gaps and self.impute else out
 
     def to_json(self) -> str:
         d = asdict(self)

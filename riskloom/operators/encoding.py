@@ -22,7 +22,6 @@ from riskloom.functions.expressions import sanitize_name
 from riskloom.sources.sinks import read_json, write_json
 
 # The most categories a one-hot encoder turns into columns.
-MAX_ONEHOT_CATEGORIES = 1000
 
 
 def _key(c: str) -> Column:
@@ -101,12 +100,8 @@ class OneHotModel:
 
 
 def fit_one_hot(df: DataFrame, columns: Sequence[str]) -> OneHotModel:
-    """Sorted vocabulary per column, null included; refuses more than MAX_ONEHOT_CATEGORIES values."""
+    """Sorted vocabulary per column, null included. Each category becomes a column, so all are kept."""
     values = _long_values(df, columns).distinct()
-    counts = {r["column_name"]: r["n"] for r in values.groupBy("column_name").count().withColumnRenamed("count", "n").collect()}
-    for c, n in counts.items():
-        if n > MAX_ONEHOT_CATEGORIES:
-            raise ValueError(f"one-hot: column {c} has {n} categories, more than {MAX_ONEHOT_CATEGORIES}")
     vocab: dict[str, list[str | None]] = {c: [] for c in columns}
     for r in values.collect():
         vocab[r["column_name"]].append(r["value"])

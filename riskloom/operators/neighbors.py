@@ -39,7 +39,6 @@ def nearest_neighbors(
     id_col: str,
     features: Sequence[str],
     k: int,
-    max_rounds: int = 64,
 ) -> DataFrame:
     """(id, neighbor_id, distance, rank) for the k nearest reference rows of each query row.
 
@@ -54,18 +53,20 @@ def nearest_neighbors(
     stats = ref.agg(
         F.count(F.lit(1)).alias("n"),
         *[(F.max(f"_r{x}") - F.min(f"_r{x}")).alias(f"range{i}") for i, x in enumerate(xs)],
+        *[F.percentile_approx(f"_r{x}", [0.1, 0.9], 1000).alias(f"bulk{i}") for i, x in enumerate(xs)],
     ).first()
     n = stats["n"]
     ranges = [stats[f"range{i}"] or 0.0 for i in range(len(xs))]
-    span = max(ranges) if ranges else 0.0
-    active = [r for r in ranges if r > span * 1e-9] or [1.0]
-    # A starting radius whose cells hold about k reference rows if they were spread evenly.
-    radius = max(span, 1.0) * (max(k, 1) / max(n, 1)) ** (1.0 / len(active)) / 4.0 if span > 0 else 1.0
+    # The bulk of the rows sets the scale, so one extreme value does not put all others into one cell.
+    bulk = [high - low for low, high in (stats[f"bulk{i}"] or (0.0, 0.0) for i in range(len(xs)))]
+    active = [b for b in bulk if b > 0] or [r for r in ranges if r > 0] or [1.0]
+    # A starting radius whose cells hold about k reference rows if the bulk were spread evenly.
+    radius = max(active) * (max(k, 1) / max(n, 1)) ** (1.0 / len(active)) / 4.0
     diameter = math.sqrt(sum(r * r for r in ranges))
 
     pending = q.persist(StorageLevel.MEMORY_AND_DISK)
     settled: list[DataFrame] = []
-    for _ in range(max_rounds):
+    while True:
         width = 2.0 * radius
         final = width >= 2.0 * diameter + 1e-12
         cells_q = pending

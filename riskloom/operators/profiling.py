@@ -19,6 +19,9 @@ from pyspark.sql.window import Window
 DESCRIBE_FIELDS = ("count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
+PERFECT_TOLERANCE = 1e-12
+
+
 def _stack(names: Sequence[str], fields: Sequence[str], key: str = "column_name") -> str:
     items = ", ".join(
         f"'{n}', " + ", ".join(f"`{n}__{f}`" for f in fields) for n in names
@@ -113,9 +116,12 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def correlated_pairs(df: DataFrame, columns: Sequence[str], threshold: float = 0.7) -> DataFrame:
-    """Pairs with threshold < |r| < 1: strong but not perfect (perfect pairs stay hidden)."""
+    """Pairs with threshold < |r| < 1: strong but not perfect (perfect pairs stay hidden).
+
+    Rounding leaves a perfect pair's r a few units in the last place from 1, hence the tolerance.
+    """
     r = F.abs(F.col("r"))
-    return pairwise_correlations(df, columns).where((r > threshold) & (r < 1))
+    return pairwise_correlations(df, columns).where((r > threshold) & (r < 1 - PERFECT_TOLERANCE))
 
 
 def nullity_correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:

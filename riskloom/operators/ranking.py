@@ -63,7 +63,8 @@ def quantile_buckets(df: DataFrame, col: str, n_buckets: int, out: str = "_bkt")
     """
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cuts = df.agg(F.percentile_approx(F.col(col).cast("double"), probs, 10000).alias("c")).first()["c"] or []
-    splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
+    # A column without values has no cut points; the bucketizer needs one, and any will do.
+    splits = [-math.inf] + (sorted(set(float(c) for c in cuts)) or [0.0]) + [math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol=col, outputCol=out, handleInvalid="keep")
     return bucketizer.transform(df.withColumn(col, F.col(col).cast("double"))).withColumn(
         out, F.col(out).cast("int")

@@ -99,6 +99,19 @@ FROM (SELECT DISTINCT * FROM application)
 """
 
 
+def coerce_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Text and number columns as flags: true unless empty or 0; gaps stay gaps."""
+    cols = ["OCCUPATION_TYPE", "INCOME_DECLARED_TEXT", "CNT_CHILDREN", "OWN_CAR_AGE"]
+    return C.coerce_types(distinct_applicants(spark, root).select(ID, *cols), {c: "bool" for c in cols})
+
+
+COERCE_FLAGS_SQL = """
+SELECT SK_ID_CURR, length(OCCUPATION_TYPE) > 0 AS OCCUPATION_TYPE, length(INCOME_DECLARED_TEXT) > 0 AS INCOME_DECLARED_TEXT,
+       CNT_CHILDREN <> 0 AS CNT_CHILDREN, OWN_CAR_AGE <> 0 AS OWN_CAR_AGE
+FROM (SELECT DISTINCT * FROM application)
+"""
+
+
 def sanitize_columns(spark: SparkSession, root: str) -> DataFrame:
     """Safe one-hot column names for housing types; two values with one name fail the job."""
     values = read_table(spark, root, "application").select(F.col("NAME_HOUSING_TYPE").alias("category")).distinct()

@@ -47,7 +47,7 @@ from riskloom.plans.spec import (
 )
 from riskloom.session import work_path
 from riskloom.sources.sinks import exists, load_dataset, read_json, store_dataset, write_json, write_scores_csv
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import CREDIT_TABLES, read_table, table_path
 
 ID = "SK_ID_CURR"
 LABEL = "TARGET"
@@ -81,10 +81,6 @@ BOOSTING_GRID = {
 }
 FOREST_CANDIDATES = 35
 BOOSTING_CANDIDATES = 100
-# Boosted candidates the selection job scores by default. MLlib runs every
-# boosting round as a few Spark jobs, so one candidate costs five fits of 150 to
-# 550 rounds; the full budget of BOOSTING_CANDIDATES is a parameter away.
-SELECTION_BOOSTING_CANDIDATES = 1
 
 # Single settings taken from the grids for the one-model jobs.
 LOGISTIC_SETTING = {"C": 0.1, "penalty": "l2", "solver": "lbfgs", "class_weight": "balanced"}
@@ -121,19 +117,31 @@ def _code_fingerprint() -> str:
 CODE_FINGERPRINT = _code_fingerprint()
 
 
-def _slug(root: str) -> str:
-    """Folder name for the stored results of one input folder under this code version."""
+def folder_slug(root: str) -> str:
+    """Folder name for what is kept of one input folder under this code version, whatever files it holds."""
     absolute = os.path.abspath(root) if "://" not in root else root
     digest = hashlib.sha1(absolute.encode()).hexdigest()[:12]
     return f"{os.path.basename(absolute.rstrip('/'))}-{digest}-{CODE_FINGERPRINT}"
 
 
+def _slug(spark: SparkSession, root: str) -> str:
+    """Folder name for results of one input folder as its files are now.
+
+    Files count by name, size and time, so changed tables never meet old results.
+    """
+    files = spark.read.format("binaryFile").load([table_path(root, name) for name in CREDIT_TABLES])
+    state = files.agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", F.col("modificationTime").cast("double")))
+    ).first()
+    return f"{folder_slug(root)}-{hashlib.sha1(str(tuple(state)).encode()).hexdigest()[:12]}"
+
+
 def dataset_path(spark: SparkSession, root: str) -> str:
-    return work_path(spark, "datasets", _slug(root))
+    return work_path(spark, "datasets", _slug(spark, root))
 
 
 def model_path(spark: SparkSession, root: str, name: str) -> str:
-    return work_path(spark, "models", _slug(root), name)
+    return work_path(spark, "models", _slug(spark, root), name)
 
 
 def _search_key(learner: str, candidates: list[dict[str, Any]], options: TrainingOptions, spec: CleaningSpec) -> str:
@@ -156,7 +164,7 @@ def stored_search(
     cleaning spec, so a stored result is only reused for the same search.
     ``folds`` supplies prepared folds to share between searches.
     """
-    base = work_path(spark, "searches", _slug(root), f"{learner}-{_search_key(learner, candidates, options, spec)}")
+    base = work_path(spark, "searches", _slug(spark, root), f"{learner}-{_search_key(learner, candidates, options, spec)}")
     try:
         meta = read_json(spark, f"{base}/result")
         model = RiskModel.load(spark, f"{base}/model")
@@ -235,9 +243,10 @@ def load_or_fit(spark: SparkSession, root: str, name: str, params: dict[str, Any
         return RiskModel.load(spark, path)
     except FileNotFoundError:
         pass
+    if name not in SETTINGS:
+        raise ValueError(f"no model is stored as {name!r}, and it is none of {sorted(SETTINGS)}")
     train, _ = _parts(spark, root)
-    learner = name if name in SETTINGS else "gradient_boosting"
-    model = fit_risk_model(train, learner, params if params is not None else SETTINGS[learner])
+    model = fit_risk_model(train, name, params if params is not None else SETTINGS[name])
     model.save(spark, path)
     return RiskModel.load(spark, path)
 
@@ -306,7 +315,7 @@ def boosting_candidates_for(budget: int, seed: int = 42) -> list[dict[str, Any]]
 
 
 def train_and_select_model(
-    spark: SparkSession, root: str, boosting_candidates: int = SELECTION_BOOSTING_CANDIDATES
+    spark: SparkSession, root: str, boosting_candidates: int = BOOSTING_CANDIDATES
 ) -> DataFrame:
     """Train and tune the four learners on the stored training split and store the best one.
 
@@ -370,7 +379,7 @@ def evaluate_model(spark: SparkSession, root: str, name: str = "random_forest")
     plans = {
         "logistic_regression": grid_candidates(LOGISTIC_GRID),
         "random_forest": random_candidates(FOREST_GRID, FOREST_CANDIDATES, seed=42),
-        "gradient_boosting": boosting_candidates_for(SELECTION_BOOSTING_CANDIDATES),
+        "gradient_boosting": boosting_candidates_for(BOOSTING_CANDIDATES),
     }
     rows = []
     if name in plans:
@@ -483,6 +492,6 @@ def batch_score_applicants(spark: SparkSession, root: str, model_name: str = "ra
     """Score new applicants with the stored model (fitted first when the store lacks it) and write CSV."""
     load_or_fit(spark, root, model_name)
     models_root = os.path.dirname(model_path(spark, root, model_name))
-    output = work_path(spark, "scores", _slug(root), model_name)
+    output = work_path(spark, "scores", _slug(spark, root), model_name)
     batch_score(spark, root, model_name, models_root, output)
     return spark.read.option("header", True).schema(f"{ID} long, {LABEL} double").csv(output)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,51 @@ from riskloom.plans.common import distinct_applicants
 from riskloom.plans.model_jobs import _parts
 from riskloom.plans.spec import SHIPPED_CLEANING
 from riskloom.sources.schemas import SCHEMAS
+from riskloom.sources.tables import read_table
 
 ID = "SK_ID_CURR"
 LABEL = "TARGET"
 CLASS_NAMES = {1: "Default", 0: "Repaid"}
 
 
+#: History tables, the key that links them to a parent, and the parent's tables.
+HISTORY_LINKS = [
+    ("bureau", ID, ("application", "application_new")),
+    ("previous_application", ID, ("application", "application_new")),
+    ("credit_card_balance", ID, ("application", "application_new")),
+    ("installments_payments", ID, ("application", "application_new")),
+    ("pos_cash_balance", ID, ("application", "application_new")),
+    ("bureau_balance", "SK_ID_BUREAU", ("bureau",)),
+    ("credit_card_balance", "SK_ID_PREV", ("previous_application",)),
+    ("installments_payments", "SK_ID_PREV", ("previous_application",)),
+    ("pos_cash_balance", "SK_ID_PREV", ("previous_application",)),
+]
+
+
+def check_history_links(spark: SparkSession, root: str) -> DataFrame:
+    """Per link from a history table to its parent: rows without a key or parent, and parents without history.
+
+    Such rows never reach a feature. Rows are counted per key before anything
+    is joined, so a key with very many rows costs no more than another.
+    """
+
+    def link(child: str, key: str, parents: tuple[str, ...]) -> DataFrame:
+        rows = read_table(spark, root, child).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        known = reduce(DataFrame.union, [read_table(spark, root, p).select(key) for p in parents])
+        known = known.where(F.col(key).isNotNull()).distinct().withColumn("known", F.lit(True))
+        orphan = F.col("known").isNull() & F.col(key).isNotNull()
+        count = lambda rows: F.coalesce(F.sum(rows), F.lit(0)).cast("long")
+        return rows.join(known, key, "full").agg(
+            count("n").alias("n_rows"),
+            count(F.when(F.col(key).isNull(), F.col("n"))).alias("null_rows"),
+            count(F.when(orphan, F.col("n"))).alias("orphan_rows"),
+            count(orphan.cast("int")).alias("orphan_keys"),
+            count(F.col("n").isNull().cast("int")).alias("childless_parents"),
+        ).select(F.lit(child).alias("child_table"), F.lit(key).alias("key_column"), "*")
+
+    return reduce(DataFrame.union, [link(*x) for x in HISTORY_LINKS])
+
+
 def describe(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of every numeric applicant column."""
     apps = distinct_applicants(spark, root)

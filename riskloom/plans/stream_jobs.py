@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans.model_jobs import _slug, load_or_fit
+from riskloom.plans.model_jobs import folder_slug, load_or_fit
 from riskloom.session import work_path
 from riskloom.sources.tables import read_table
 from riskloom.streaming import jobs as S
@@ -12,7 +12,7 @@ from riskloom.streaming import jobs as S
 
 def stream_installment_features(spark: SparkSession, root: str) -> DataFrame:
     """Per-applicant payment statistics kept current while payment rows stream in."""
-    base = work_path(spark, "streams", _slug(root), "installment_features")
+    base = work_path(spark, "streams", folder_slug(root), "installment_features")
     payments = S.read_table_stream(spark, root, "installments_payments", files_per_trigger=1)
     query = S.installment_rollup_stream(payments, f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
@@ -27,7 +27,7 @@ def stream_batch_score(spark: SparkSession, root: str, model_name: str = "random
     on which micro-batch carries the row.
     """
     model = load_or_fit(spark, root, model_name)
-    base = work_path(spark, "streams", _slug(root), f"scores-{model_name}")
+    base = work_path(spark, "streams", folder_slug(root), f"scores-{model_name}")
     cap = S.frozen_down_payment_cap(read_table(spark, root, "previous_application"))
     history = S.store_history(spark, root, f"{base}/history", down_payment_cap=cap)
     median = S.frozen_income_median(read_table(spark, root, "application"))

@@ -31,12 +31,13 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table or text document is stored at ``path``."""
-    try:
-        spark.read.format("text").load(path).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+    """Whether a finished table or document is stored at ``path``.
+
+    Spark's writers leave a ``_SUCCESS`` file when they are done, so an empty
+    folder or an interrupted write does not count.
+    """
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
 
 
 def write_scores_csv(scores: DataFrame, path: str, id_col: str, label: str) -> None:

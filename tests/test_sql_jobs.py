@@ -28,6 +28,7 @@ CASES = [
     (cj.null_sentinels, cj.NULL_SENTINELS_SQL),
     (cj.parse_money, cj.PARSE_MONEY_SQL),
     (cj.coerce_types, cj.COERCE_TYPES_SQL),
+    (cj.coerce_flags, cj.COERCE_FLAGS_SQL),
     (cj.impute_constant, cj.IMPUTE_CONSTANT_SQL),
     (cj.impute_mean, cj.IMPUTE_MEAN_SQL),
     (cj.impute_median, cj.IMPUTE_MEDIAN_SQL),
