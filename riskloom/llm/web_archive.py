@@ -60,7 +60,7 @@ def _record_id(*parts: Column | str) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> None:
-    """Write a capture per row of ``pages`` to archive files below ``path``.
+    """Write a capture per row of ``pages`` to gzipped archive files below ``path``.
 
     Of the captures with equal payloads of ``LEAST_REVISIT`` bytes or more, the
     one with the largest id stores the payload. A null payload is empty, a null
@@ -116,7 +116,7 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     # The writer's line separator is the two line breaks that end each record.
     rows.select(F.explode(F.array(*records)).alias("value")).write.option("lineSep", "\r\n\r\n").option(
         "maxRecordsPerFile", 3 * FILE_CAPTURES
-    ).text(path)
+    ).text(path, compression="gzip")
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -193,13 +193,14 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
         "capture_id",
         F.regexp_extract("metadata.fields", r"page_id: (-?\d+)", 1).try_cast("long").alias("page_id"),
         F.col("response.type").alias("record_type"),
-        F.col("response.refers_to").alias("stored_in"),
+        # A response holds its own payload; so keys are never null, and only revisits share them.
+        F.coalesce("response.refers_to", "capture_id").alias("stored_in"),
         F.col("response.payload_bytes").alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"),
     )
     stored = captures.where("record_type = 'response'").select(
         F.col("capture_id").alias("stored_in"),
-        F.col("page_id").alias("refers_to"),
+        F.col("page_id").alias("stored_page"),
         F.col("payload_bytes").alias("stored_bytes"),
         F.col("payload_digest").alias("stored_digest"),
     )
@@ -208,5 +209,5 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("payload_bytes", "stored_bytes").alias("payload_bytes"),
         F.coalesce("payload_digest", "stored_digest").alias("payload_digest"),
         "record_type",
-        "refers_to",
+        F.when(F.col("record_type") == "revisit", F.col("stored_page")).alias("refers_to"),
     )
