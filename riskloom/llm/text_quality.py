@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrow_batches import slices
 from riskloom.llm.text_arrays import WHITE_SPACE, TextBytes, mixed, windows
-from riskloom.session import shared_folder
+from riskloom.llm.stored_tables import stored
 
 SYMBOLS = np.isin(np.arange(256), list(b"[#*$%&|<>]"))
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
@@ -146,6 +146,8 @@ def outlier_distances(rows: DataFrame, groups: list[str], features: list[Column]
 
     ``rows`` must be cheap to read again (a stored table), as each step of the
     estimate aggregates all of them. Null group values form groups of their own.
+    What is known of each group is stored before it is joined with the rows, so
+    rows are not shuffled for it unless there are very many groups.
     """
     size = len(features)
     keys = F.struct(*[F.coalesce(F.col(g).cast("string"), F.lit("\0")).alias(f"g{i}") for i, g in enumerate(groups)])
@@ -158,21 +160,21 @@ def outlier_distances(rows: DataFrame, groups: list[str], features: list[Column]
         .otherwise("all")
         .alias("pool"),
     )
-    x = x.join(chosen, "own").drop("own", "wide")
+    x = x.join(stored(chosen), "own").drop("own", "wide")
     middle = [F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(size)]
     estimates = x.groupBy("pool").agg(F.array(*middle).alias("centre")).withColumn(
         "precision", F.array(*[F.lit(float(i == j)) for i in range(size) for j in range(size)])
     )
-    estimates = estimates.checkpoint()
+    estimates = stored(estimates)
     for _ in range(STEPS):
         near = x.join(estimates, "pool").select("pool", "x", _distance(size).alias("d"))
         limits = near.groupBy("pool").agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit"))
-        core = near.join(limits, "pool").where("d <= limit")
+        core = near.join(stored(limits), "pool").where("d <= limit")
         estimates = core.groupBy("pool").agg(
             F.array(*[F.avg(F.col("x")[i]) for i in range(size)]).alias("centre"),
             F.array(*[F.avg(F.col("x")[i] * F.col("x")[j]) for i in range(size) for j in range(size)]).alias("products"),
         )
-        estimates = _with_precision(estimates, size).checkpoint()
+        estimates = stored(_with_precision(estimates, size))
     far = x.join(estimates, "pool").withColumn("d", _distance(size))
     # The core's covariance is too small by a factor that the median distance shows: it should be
     # near the chi-square median, which is about k (1 - 2 / (9 k))**3.
@@ -180,7 +182,9 @@ def outlier_distances(rows: DataFrame, groups: list[str], features: list[Column]
         (F.percentile_approx("d", 0.5, 1000) / (size * (1 - 2 / (9 * size)) ** 3)).alias("scale"), F.count("*").alias("n")
     )
     distance = F.when(F.col("n") >= MIN_GROUP, F.col("d") / F.greatest("scale", F.lit(1.0)))
-    return far.join(scales, "pool").withColumn("distance", distance).drop("x", "pool", "centre", "precision", "d", "scale", "n")
+    return far.join(stored(scales), "pool").withColumn("distance", distance).drop(
+        "x", "pool", "centre", "precision", "d", "scale", "n"
+    )
 
 
 def judge_quality(
@@ -193,9 +197,8 @@ def judge_quality(
     are ``kept`` unless they are far outliers of their language and source.
     Repeated rows are judged one by one, alike.
     """
-    shared_folder(docs.sparkSession)
     columns = [F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), *[F.col(g).alias(f"_{g}") for g in groups]]
-    measured = text_statistics(docs.select(*columns)).drop("text").checkpoint()
+    measured = stored(text_statistics(docs.select(*columns)).drop("text"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
     passing = outlier_distances(measured.where("not base_failed"), [f"_{g}" for g in groups], _features())
