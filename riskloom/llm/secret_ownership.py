@@ -124,8 +124,10 @@ def find_secrets(
         .agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
     )
     listed = F.struct("start", "order", "end", "kind", "owners", "repositories", (F.col("owners") < EXAMPLE_OWNERS).alias("live"))
+    # Documents' own rows have no secret; a key of their own spreads them over all tasks.
+    keyed = spans.withColumn("secret", F.coalesce("secret", F.col("row").cast("string")))
     return (
-        spans.join(carried, "secret", "left")
+        keyed.join(carried, "secret", "left")
         .groupBy("row", "doc_id")
         .agg(F.array_sort(F.collect_list(F.when(F.col("kind").isNotNull(), listed))).alias("secrets"))
         .drop("row")
