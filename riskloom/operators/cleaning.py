@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from riskloom.functions.expressions import coerce, map_values, null_sentinel, parse_money
 from riskloom.functions.hashing import uniform
+from riskloom.operators.quantiles import exact_quantiles, stored_columns
 from riskloom.operators.ranking import running_totals
 from riskloom.operators.statistics import mode_frame
 from riskloom.plans.spec import CleaningSpec
@@ -98,22 +99,26 @@ def nan_text_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 def fit_fills(df: DataFrame, rules: Mapping[str, Any]) -> dict[str, Any]:
     """Compute the fill value of every mean, median and mode rule.
 
-    Means and medians of all columns come from one aggregation job; each mode
-    is a count per value and a top-1. Columns that are absent, or numeric
-    statistics on a text column, are skipped.
+    The columns are computed once and stored for all statistics. All means come
+    from one aggregation; each mode is a count per value and a top-1. Columns
+    that are absent, or numeric statistics on a text column, are skipped.
     """
     fills: dict[str, Any] = {}
-    aggs = []
+    present = [c for c, rule in rules.items() if c in df.columns and rule in ("mean", "median", "mode")]
+    if not present:
+        return fills
+    df = stored_columns(df, present)
+    aggs, medians = [], {}
     for col, rule in rules.items():
         if col not in df.columns:
             continue
         if rule == "mean" and is_numeric(df, col):
             aggs.append(F.avg(F.col(col).cast("double")).alias(col))
         elif rule == "median" and is_numeric(df, col):
-            aggs.append(F.percentile(F.col(col).cast("double"), F.lit(0.5)).alias(col))
+            medians[col] = [0.5]
     if aggs:
-        row = df.agg(*aggs).first()
-        fills.update(row.asDict())
+        fills.update(df.agg(*aggs).first().asDict())
+    fills.update({col: found[0] for col, found in exact_quantiles(df, medians).items()})
     for col, rule in rules.items():
         if col in df.columns and rule == "mode":
             fills[col] = mode_frame(df, col, "_mode").first()["_mode"]
@@ -281,16 +286,12 @@ def coerce_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def fit_clip_bounds(df: DataFrame, rules: Mapping[str, tuple[float, float]]) -> dict[str, tuple[float, float]]:
-    """Exact percentile bounds (linear interpolation) for every clipped column, in one job."""
+    """Exact percentile bounds (linear interpolation) for every clipped column."""
     present = {c: r for c, r in rules.items() if c in df.columns}
     if not present:
         return {}
-    aggs = []
-    for c, (lo, hi) in present.items():
-        x = F.col(c).cast("double")
-        aggs += [F.percentile(x, F.lit(lo / 100.0)).alias(f"{c}__lo"), F.percentile(x, F.lit(hi / 100.0)).alias(f"{c}__hi")]
-    row = df.agg(*aggs).first()
-    return {c: (row[f"{c}__lo"], row[f"{c}__hi"]) for c in present}
+    wanted = {c: [lo / 100.0, hi / 100.0] for c, (lo, hi) in present.items()}
+    return {c: (lo, hi) for c, (lo, hi) in exact_quantiles(stored_columns(df, list(wanted)), wanted).items()}
 
 
 def fit_clip_bounds_approx(

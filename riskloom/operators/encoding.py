@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from riskloom.functions.expressions import sanitize_name
+from riskloom.operators.quantiles import exact_quantiles, stored_columns
 from riskloom.sources.sinks import read_json, write_json
 
 # The most categories a one-hot encoder turns into columns.
@@ -253,10 +254,10 @@ class QuantileBinModel:
 
 def fit_quantile_bins(df: DataFrame, columns: Sequence[str], n_bins: int = 5) -> QuantileBinModel:
     probs = [i / n_bins for i in range(n_bins + 1)]
-    row = df.agg(*[F.percentile(F.col(c).cast("double"), F.array(*[F.lit(p) for p in probs])).alias(c) for c in columns]).first()
+    quantiles = exact_quantiles(stored_columns(df, columns), {c: probs for c in columns})
     edges = {}
     for c in columns:
-        raw = row[c] or []
+        raw = [e for e in quantiles[c] if e is not None]
         kept: list[float] = []
         for e in raw:
             if not kept or e - kept[-1] > 1e-8:

@@ -2,24 +2,27 @@
 
 Each profile is one or two aggregation jobs over the whole table (all columns
 in one ``agg``), unpivoted into long rows afterwards. Correlations are
-pairwise-complete Pearson coefficients from ``regr_*`` moments grouped per
-column pair, null when a column is constant, instead of ``corr``, which fails
-on a zero variance.
+pairwise-complete Pearson coefficients, null when a column is constant.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-DESCRIBE_FIELDS = ("count", "mean", "std", "min", "q25", "q50", "q75", "max")
+from riskloom.operators.quantiles import exact_quantiles, stored_columns
 
+DESCRIBE_FIELDS = ("count", "mean", "std", "min", "q25", "q50", "q75", "max")
+MOMENTS = ("n", "x", "y", "xx", "yy", "xy")
 
 PERFECT_TOLERANCE = 1e-12
+CONSTANT_TOLERANCE = 1e-13
 
 
 def _stack(names: Sequence[str], fields: Sequence[str], key: str = "column_name") -> str:
@@ -32,16 +35,20 @@ def _stack(names: Sequence[str], fields: Sequence[str], key: str = "column_name"
 def describe(df: DataFrame, columns: Sequence[str], approx_accuracy: int | None = None) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per column over its non-null values.
 
-    Quartiles are exact (``percentile``) unless ``approx_accuracy`` is given,
-    in which case ``percentile_approx`` keeps memory bounded.
+    Quartiles are exact unless ``approx_accuracy`` is given, in which case
+    ``percentile_approx`` finds them in a single pass.
     """
+    exact = {}
+    if not approx_accuracy:
+        df = stored_columns(df, columns)
+        exact = exact_quantiles(df, {c: [0.25, 0.5, 0.75] for c in columns})
     aggs: list[Column] = []
     for c in columns:
         x = F.col(c).cast("double")
         if approx_accuracy:
             qs = F.percentile_approx(x, [0.25, 0.5, 0.75], approx_accuracy)
         else:
-            qs = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+            qs = F.array(*[F.lit(q).cast("double") for q in exact[c]])
         aggs += [
             F.count(x).alias(f"{c}__count"),
             F.avg(x).alias(f"{c}__mean"),
@@ -87,32 +94,47 @@ def pearson(x: Column, y: Column) -> Column:
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(col_a, col_b, r) for every pair col_a < col_b by name.
+    """(col_a, col_b, r) for every pair col_a < col_b by name, over rows where both are present.
 
-    Each row is unpivoted into one (pair, x, y) row per column pair where both
-    values are present, and the Pearson moments are a grouped aggregate per
-    pair: Spark combines them per partition (one partial row per pair), so the
-    work is linear in the rows and no aggregation is as wide as all pairs.
+    Each task adds up the moments of all pairs as matrix products over its rows
+    and emits one row per pair, so the shuffle does not grow with the rows.
+    Values are centred on the column's mean first, which keeps the sums exact
+    enough to tell a perfect correlation from a strong one.
     """
     names = sorted(columns)
     pairs = list(combinations(names, 2))
     spark = df.sparkSession
     if not pairs:
         return spark.createDataFrame([], "col_a string, col_b string, r double")
-    cells = [
-        F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for i, (a, b) in enumerate(pairs)
-    ]
-    long = df.select(F.explode(F.array(*cells)).alias("c")).select("c.pair", "c.x", "c.y")
-    long = long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    moments = long.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.regr_sxy("y", "x").alias("_sxy"), F.regr_sxx("y", "x").alias("_sxx"), F.regr_syy("y", "x").alias("_syy"),
-    )
-    r = F.when(F.col("_n") >= 2, F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy"))))
+    df = stored_columns(df, names)
+    means = df.agg(*[F.avg(F.col(c).cast("double")) for c in names]).first()
+    centred = df.select(*[(F.col(c).cast("double") - F.lit(m)).alias(f"c{i}") for i, (c, m) in enumerate(zip(names, means, strict=True))])
+    first, second = np.triu_indices(len(names), 1)
+
+    def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((6, len(first)))
+        for batch in batches:
+            x = batch.to_numpy(float)
+            present = (~np.isnan(x)).astype(float)
+            x = np.nan_to_num(x, nan=0.0)
+            sums, squares = x.T @ present, (x * x).T @ present
+            parts = (present.T @ present, sums, sums.T, squares, squares.T, x.T @ x)
+            total += np.array([part[first, second] for part in parts])
+        yield pd.DataFrame({"pair": np.arange(len(first)), **dict(zip(MOMENTS, total, strict=True))})
+
+    schema = "pair int, " + ", ".join(f"{m} double" for m in MOMENTS)
+    added = centred.mapInPandas(moments, schema).groupBy("pair").agg(*[F.sum(m).alias(m) for m in MOMENTS])
+
+    def spread(squares: str, total: str) -> Column:
+        """Sum of squared deviations; null for a constant, of which only rounding is left."""
+        left = F.col(squares) - F.try_divide(F.col(total) * F.col(total), F.col("n"))
+        return F.when(left > CONSTANT_TOLERANCE * F.col(squares), left)
+
+    shared = F.col("xy") - F.try_divide(F.col("x") * F.col("y"), F.col("n"))
+    r = F.when(F.col("n") >= 2, shared / F.sqrt(spread("xx", "x")) / F.sqrt(spread("yy", "y")))
     # One row per column pair of the schema: a table bounded by the column count.
     names_table = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string")
-    return names_table.join(F.broadcast(moments), "pair", "left").select("col_a", "col_b", r.alias("r"))
+    return names_table.join(F.broadcast(added), "pair", "left").select("col_a", "col_b", r.alias("r"))
 
 
 def correlated_pairs(df: DataFrame, columns: Sequence[str], threshold: float = 0.7) -> DataFrame:
@@ -165,11 +187,9 @@ def histogram(df: DataFrame, col: str, bins: int, trim: tuple[float, float] | No
     x = F.col(col).cast("double")
     values = df.where(x.isNotNull()).select(x.alias("_x"))
     if trim is not None:
-        bounds = values.agg(
-            F.percentile("_x", F.lit(trim[0])).alias("_qlo"), F.percentile("_x", F.lit(trim[1])).alias("_qhi")
-        )
-        lo_q, hi_q = bounds.select("_qlo").scalar(), bounds.select("_qhi").scalar()
-        values = values.where(F.col("_x").between(lo_q, hi_q))
+        values = stored_columns(values, ["_x"])
+        least, most = exact_quantiles(values, {"_x": trim})["_x"]
+        values = values.where(F.col("_x").between(F.lit(least), F.lit(most)))
     rng = values.agg(F.min("_x").alias("_mn"), F.max("_x").alias("_mx"))
     rng = rng.select(
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo"),

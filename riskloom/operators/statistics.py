@@ -1,9 +1,8 @@
 """Whole-column statistics, frequencies, deduplication and top-k.
 
-Exact quantiles use Spark's ``percentile`` (linear interpolation), whose buffer
-holds one count per distinct value; ``approx_quantile`` is the bounded-memory
-alternative for columns with very many distinct values. Modes are computed as
-a count per value followed by a top-1, so no task buffers a whole column.
+Exact quantiles are searched for by counting (see ``quantiles``);
+``approx_quantile`` takes a single pass. Modes are computed as a count per
+value followed by a top-1, so no task buffers a whole column.
 """
 
 from __future__ import annotations
@@ -15,12 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from riskloom.operators.quantiles import exact_quantiles, stored_columns
+
 DEFAULT_APPROX_ACCURACY = 10000
 
 
 def exact_quantile(df: DataFrame, col: str, q: float, name: str) -> DataFrame:
     """One row holding the exact ``q`` quantile of the non-null values of ``col`` (null if none)."""
-    return df.agg(F.percentile(F.col(col).cast("double"), F.lit(q)).alias(name))
+    value = exact_quantiles(stored_columns(df, [col]), {col: [q]})[col][0]
+    return df.sparkSession.range(1).select(F.lit(value).cast("double").alias(name))
 
 
 def approx_quantile(
@@ -44,16 +46,18 @@ def mode_frame(df: DataFrame, col: str, name: str) -> DataFrame:
 def column_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: mean, exact median, mode (smallest on a tie) and exact 90th percentile.
 
-    The means and quantiles of all columns come from one aggregation; the
-    modes from one count per (column, value) over an unpivoted view.
+    The means of all columns come from one aggregation; the modes from one
+    count per (column, value) over an unpivoted view.
     """
+    df = stored_columns(df, columns)
+    quantiles = exact_quantiles(df, {c: [0.5, 0.9] for c in columns})
     aggs = []
     for c in columns:
-        x = F.col(c).cast("double")
+        median, q90 = quantiles[c]
         aggs += [
-            F.avg(x).alias(f"{c}__mean"),
-            F.percentile(x, F.lit(0.5)).alias(f"{c}__median"),
-            F.percentile(x, F.lit(0.9)).alias(f"{c}__q90"),
+            F.avg(F.col(c).cast("double")).alias(f"{c}__mean"),
+            F.lit(median).cast("double").alias(f"{c}__median"),
+            F.lit(q90).cast("double").alias(f"{c}__q90"),
         ]
     wide = df.agg(*aggs)
     stack = ", ".join(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.expressions import parse_money as parse_money_expr
 from riskloom.functions.expressions import sanitize_text
 from riskloom.operators import cleaning as C
+from riskloom.operators.quantiles import exact_quantiles, stored_columns
 from riskloom.operators.statistics import column_statistics as column_statistics_op
 from riskloom.operators.statistics import top_k as top_k_op
 from riskloom.operators.statistics import value_frequencies as value_frequencies_op
@@ -318,12 +319,9 @@ def profiling_view(spark: SparkSession, root: str) -> DataFrame:
 def quantile_trim(spark: SparkSession, root: str) -> DataFrame:
     """Applicants whose income lies within its exact 1st to 99th percentiles, both inclusive."""
     apps = distinct_applicants(spark, root).select(ID, "AMT_INCOME_TOTAL").where(F.col("AMT_INCOME_TOTAL").isNotNull())
-    bounds = apps.agg(
-        F.percentile("AMT_INCOME_TOTAL", F.lit(0.01)).alias("_lo"),
-        F.percentile("AMT_INCOME_TOTAL", F.lit(0.99)).alias("_hi"),
-    )
-    lo, hi = bounds.select("_lo").scalar(), bounds.select("_hi").scalar()
-    return apps.where(F.col("AMT_INCOME_TOTAL").between(lo, hi)).select(ID, "AMT_INCOME_TOTAL")
+    apps = stored_columns(apps, apps.columns)
+    lo, hi = exact_quantiles(apps, {"AMT_INCOME_TOTAL": [0.01, 0.99]})["AMT_INCOME_TOTAL"]
+    return apps.where(F.col("AMT_INCOME_TOTAL").between(F.lit(lo), F.lit(hi)))
 
 
 QUANTILE_TRIM_SQL = """
