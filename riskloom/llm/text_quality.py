@@ -32,7 +32,7 @@ MAX_REPEAT_PERCENT = 20
 CORE_SHARE = 0.75
 #: Concentration steps; each lowers the determinant, and they settle within a few.
 STEPS = 4
-#: Groups with fewer documents are judged with others: first of their language, then of all.
+#: Groups with fewer documents are judged by their whole language, and small languages by all documents.
 MIN_GROUP = 100
 #: Squared distance beyond which a document is rejected, in units where a normal group's median is the
 #: chi-square median. Real statistics have longer tails than normal ones, so only far outliers go.
@@ -146,28 +146,29 @@ def outlier_distances(rows: DataFrame, groups: list[str], features: list[Column]
 
     ``rows`` must be cheap to read again (a stored table), as each step of the
     estimate aggregates all of them. Null group values form groups of their own.
+    Groups under ``MIN_GROUP`` rows are judged by the estimate for all rows with
+    their first group value, or for the whole table if those are too few as well.
     What is known of each group is stored before it is joined with the rows, so
     rows are not shuffled for it unless there are very many groups.
     """
     size = len(features)
     keys = F.struct(*[F.coalesce(F.col(g).cast("string"), F.lit("\0")).alias(f"g{i}") for i, g in enumerate(groups)])
-    x = rows.withColumns({"x": F.array(*[f.cast("double") for f in features]), "own": keys, "wide": keys["g0"]})
-    counts = x.groupBy("own", "wide").count().withColumn("of_wide", F.sum("count").over(Window.partitionBy("wide")))
-    chosen = counts.select(
-        "own",
-        F.when(F.col("count") >= MIN_GROUP, F.to_json("own"))
-        .when(F.col("of_wide") >= MIN_GROUP, F.to_json(F.struct("wide")))
-        .otherwise("all")
-        .alias("pool"),
-    )
-    x = x.join(stored(chosen), "own").drop("own", "wide")
+    x = rows.withColumns({"x": F.array(*[f.cast("double") for f in features]), "own": keys})
+    counts = x.groupBy("own").count().withColumn("wide", F.struct(F.col("own.g0").alias("wide")))
+    of_wide = F.sum("count").over(Window.partitionBy("wide"))
+    pools = F.to_json("own"), F.to_json("wide"), F.lit("all")
+    pool = F.when(F.col("count") >= MIN_GROUP, pools[0]).when(of_wide >= MIN_GROUP, pools[1]).otherwise(pools[2])
+    chosen = stored(counts.select("own", pool.alias("pool"), F.array(*pools).alias("within")))
+    # A pool's estimate rests on all rows within it, also on those of groups with an estimate of their own.
+    members = chosen.select("own", F.explode("within").alias("pool")).join(chosen.select("pool").distinct(), "pool", "left_semi")
+    points = x.select("own", "x").join(stored(members), "own").drop("own")
     middle = [F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(size)]
-    estimates = x.groupBy("pool").agg(F.array(*middle).alias("centre")).withColumn(
+    estimates = points.groupBy("pool").agg(F.array(*middle).alias("centre")).withColumn(
         "precision", F.array(*[F.lit(float(i == j)) for i in range(size) for j in range(size)])
     )
     estimates = stored(estimates)
     for _ in range(STEPS):
-        near = x.join(estimates, "pool").select("pool", "x", _distance(size).alias("d"))
+        near = points.join(estimates, "pool").select("pool", "x", _distance(size).alias("d"))
         limits = near.groupBy("pool").agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit"))
         core = near.join(stored(limits), "pool").where("d <= limit")
         estimates = core.groupBy("pool").agg(
@@ -175,16 +176,15 @@ def outlier_distances(rows: DataFrame, groups: list[str], features: list[Column]
             F.array(*[F.avg(F.col("x")[i] * F.col("x")[j]) for i in range(size) for j in range(size)]).alias("products"),
         )
         estimates = stored(_with_precision(estimates, size))
-    far = x.join(estimates, "pool").withColumn("d", _distance(size))
+    far = points.join(estimates, "pool").withColumn("d", _distance(size))
     # The core's covariance is too small by a factor that the median distance shows: it should be
     # near the chi-square median, which is about k (1 - 2 / (9 k))**3.
     scales = far.groupBy("pool").agg(
         (F.percentile_approx("d", 0.5, 1000) / (size * (1 - 2 / (9 * size)) ** 3)).alias("scale"), F.count("*").alias("n")
     )
-    distance = F.when(F.col("n") >= MIN_GROUP, F.col("d") / F.greatest("scale", F.lit(1.0)))
-    return far.join(stored(scales), "pool").withColumn("distance", distance).drop(
-        "x", "pool", "centre", "precision", "d", "scale", "n"
-    )
+    distance = F.when(F.col("n") >= MIN_GROUP, _distance(size) / F.greatest("scale", F.lit(1.0)))
+    judged = x.join(chosen.drop("within"), "own").join(stored(estimates.join(scales, "pool")), "pool")
+    return judged.withColumn("distance", distance).drop("x", "own", "pool", "centre", "precision", "scale", "n")
 
 
 def judge_quality(

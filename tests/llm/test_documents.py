@@ -54,6 +54,21 @@ def test_quality_rejects_outliers_and_keeps_clean_documents(spark, sf001):
     assert sum(poor) <= 0.3 * len(poor)
 
 
+def made_up_text(pick, words, symbols=0):
+    """Random words, made up for the test, with symbols after the first of them."""
+    return " ".join("".join(pick.choices("aeinorst", k=pick.randrange(2, 10))) + "#" * (i < symbols) for i in range(words))
+
+
+def test_small_groups_are_judged_by_their_language_or_all_documents(spark):
+    pick = random.Random(2)
+    rows = [(i, made_up_text(pick, 150), "en", "large") for i in range(150)]
+    rows += [(200 + i, made_up_text(pick, 150, 150 * (i == 0)), "en", "new") for i in range(5)]
+    rows += [(300 + i, made_up_text(pick, 150, 150 * (i == 0)), "fr", "new") for i in range(5)]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(judged) == len(rows) and all(r.distance is not None for r in judged)
+    assert {r.doc_id for r in judged if not r.kept} == {200, 300}
+
+
 def test_quality_of_odd_and_empty_tables(spark):
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(ODD)], "doc_id long, text string, lang string, source string")
     kept = {r.doc_id: r.kept for r in judge_quality(docs).collect()}
