@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 from operator import add
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -34,14 +35,15 @@ CORE_SHARE = 0.75
 STEPS = 4
 #: Groups with fewer documents are judged by their whole language, and small languages by all documents.
 MIN_GROUP = 100
-#: Squared distance beyond which a document is rejected, in units where a normal group's median is the
-#: chi-square median. Real statistics have longer tails than normal ones, so only far outliers go.
-MAX_DISTANCE = 200.0
+#: Share of ordinary documents, were their statistics normal, that lie nearer than the farthest one kept.
+KEPT_SHARE = 0.9999
 #: Words added at a typical value to each ratio, so that short texts are not outliers by chance.
 PRIOR_WORDS = 60.0
-#: Least standard deviation of each transformed statistic. Most documents have no symbols or repeats
-#: at all, which would leave the estimate singular.
-FLOOR = 0.04
+#: The same for symbols, which clean texts lack whatever their length.
+SYMBOL_PRIOR_WORDS = 20.0
+#: Least standard deviations of the transformed word length, symbols, repeated lines and repeated words. Most
+#: documents have no symbols or repeats at all, which would leave the estimate singular; a few repeats are harmless.
+LEAST_SPREAD = (0.1, 0.05, 0.12, 0.12)
 
 
 def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -110,15 +112,22 @@ def _repeated(values: np.ndarray) -> np.ndarray:
     return found
 
 
+def _chi_square(size: int, share: float) -> float:
+    """Quantile of the chi-square distribution, by Wilson and Hilferty's approximation."""
+    part = 2 / (9 * size)
+    return size * (1 - part + NormalDist().inv_cdf(share) * part**0.5) ** 3
+
+
 def _features() -> list[Column]:
-    """Transformed statistics, each on a scale where ordinary documents differ by a few tenths at most."""
+    """Transformed statistics in units of their ``LEAST_SPREAD``."""
     words = F.col("n_words") + PRIOR_WORDS
-    return [
+    transformed = [
         F.log((F.col("word_chars") + PRIOR_WORDS * 5.5) / words) * 2,
-        F.sqrt(F.col("n_symbols") / words),
+        F.sqrt(F.col("n_symbols") / (F.col("n_words") + SYMBOL_PRIOR_WORDS)),
         F.sqrt(F.col("n_dup_lines") / (F.col("n_lines") + 5)),
         F.sqrt(F.col("n_repeat_words") / words),
     ]
+    return [x / spread for x, spread in zip(transformed, LEAST_SPREAD, strict=True)]
 
 
 def _distance(size: int) -> Column:
@@ -128,13 +137,13 @@ def _distance(size: int) -> Column:
 
 
 def _with_precision(estimates: DataFrame, size: int) -> DataFrame:
-    """Replace summed products by the inverse covariance, one group per row."""
+    """Replace averaged products by the inverse covariance, one group per row; each feature's variance grows by 1."""
 
     @F.pandas_udf("array<double>")
     def invert(centre: pd.Series, products: pd.Series) -> pd.Series:
         def one(m: np.ndarray, p: np.ndarray) -> np.ndarray:
             covariance = np.reshape(p, (size, size)) - np.outer(m, m)
-            return np.linalg.inv(covariance + np.eye(size) * FLOOR**2).ravel()
+            return np.linalg.inv(covariance + np.eye(size)).ravel()
 
         return pd.Series([one(m, p) for m, p in zip(centre, products, strict=True)])
 
@@ -178,9 +187,9 @@ def outlier_distances(rows: DataFrame, groups: list[str], features: list[Column]
         estimates = stored(_with_precision(estimates, size))
     far = points.join(estimates, "pool").withColumn("d", _distance(size))
     # The core's covariance is too small by a factor that the median distance shows: it should be
-    # near the chi-square median, which is about k (1 - 2 / (9 k))**3.
+    # near the chi-square median.
     scales = far.groupBy("pool").agg(
-        (F.percentile_approx("d", 0.5, 1000) / (size * (1 - 2 / (9 * size)) ** 3)).alias("scale"), F.count("*").alias("n")
+        (F.percentile_approx("d", 0.5, 1000) / _chi_square(size, 0.5)).alias("scale"), F.count("*").alias("n")
     )
     distance = F.when(F.col("n") >= MIN_GROUP, _distance(size) / F.greatest("scale", F.lit(1.0)))
     judged = x.join(chosen.drop("within"), "own").join(stored(estimates.join(scales, "pool")), "pool")
@@ -203,7 +212,8 @@ def judge_quality(
     measured = measured.withColumn("base_failed", failed)
     passing = outlier_distances(measured.where("not base_failed"), [f"_{g}" for g in groups], _features())
     failing = measured.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
-    verdict = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)
+    farthest = _chi_square(len(_features()), KEPT_SHARE)
+    verdict = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= farthest)
     return passing.unionByName(failing).withColumn("kept", verdict).drop(*[f"_{g}" for g in groups])
 
 

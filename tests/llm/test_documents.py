@@ -51,7 +51,7 @@ def test_quality_rejects_outliers_and_keeps_clean_documents(spark, sf001):
     rows = verdicts.join(labels, "doc_id").where("not base_failed").collect()
     good, poor = ([r.kept for r in rows if r.quality == q] for q in (1, 0))
     assert sum(good) >= 0.98 * len(good)
-    assert sum(poor) <= 0.3 * len(poor)
+    assert sum(poor) <= 0.05 * len(poor)
 
 
 def made_up_text(pick, words, symbols=0):
@@ -69,6 +69,13 @@ def test_small_groups_are_judged_by_their_language_or_all_documents(spark):
     assert {r.doc_id for r in judged if not r.kept} == {200, 300}
 
 
+def test_texts_with_many_symbols_are_rejected(spark):
+    pick = random.Random(4)
+    rows = [(i, made_up_text(pick, 110, {0: 50, 1: 40, 2: 2}.get(i, 0)), "en", "web") for i in range(200)]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in judged.where("not kept").collect()} == {0, 1}
+
+
 def test_quality_of_odd_and_empty_tables(spark):
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(ODD)], "doc_id long, text string, lang string, source string")
     kept = {r.doc_id: r.kept for r in judge_quality(docs).collect()}
