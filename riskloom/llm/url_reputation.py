@@ -5,6 +5,7 @@ labels, so each rate is shrunk towards that of the level above: a host towards
 its registered domain, a domain towards its suffix, a suffix towards all pages.
 The weight of each prior is fitted to how much the rates at that level really
 differ. A host is blocked if even the low end of its posterior is a poor rate.
+A host without labelled pages has the posterior of the nearest level with some.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.stored_tables import stored
+
 #: Blocked if the rate of poor pages exceeds this with a chance of about 95 %.
 MAX_POOR_RATE = 0.3
 BOUND = 1.645
@@ -24,7 +27,7 @@ RULES = [
 ]
 #: Bounds of a prior's weight in labelled pages.
 PRIOR_WEIGHT = (2.0, 200.0)
-LEVELS = ["suffix", "domain", "host"]
+LEVELS = ["all", "suffix", "domain", "host"]
 
 
 def url_host(url: Column) -> Column:
@@ -51,45 +54,54 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]
 
 
 def _levels(host: Column) -> dict[str, Column]:
-    """Suffix and registered domain of a host: its last label and its last two."""
-    return {"suffix": F.substring_index(host, ".", -1), "domain": F.substring_index(host, ".", -2)}
+    """What a host belongs to: all hosts, its suffix (the last label) and its registered domain (the last two)."""
+    return {"all": F.lit(""), "suffix": F.substring_index(host, ".", -1), "domain": F.substring_index(host, ".", -2)}
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """``host``, ``suffix``, ``domain``, ``rate`` and ``low`` per labelled host of ``outcomes(host, poor)``.
+def level_reputations(outcomes: DataFrame) -> dict[str, DataFrame]:
+    """For each of ``LEVELS``, a stored table of its labelled members: their names down to that level, ``rate`` and ``low``.
 
     ``rate`` is the posterior mean rate of poor pages, ``low`` its lower bound.
-    Rows with a null host or outcome are left out. Counts are summed before
-    they are shuffled, so a host with a third of all pages is no burden.
+    Rows of ``outcomes(host, poor)`` with a null host or outcome are left out.
+    Counts are summed before they are shuffled, so a host with a third of all
+    pages is no burden.
     """
     hosts = outcomes.where("host is not null and poor is not null").groupBy("host").agg(
         F.count("*").alias("n"), F.sum(F.col("poor").cast("int")).alias("bad")
     )
-    hosts = hosts.withColumns(_levels(F.col("host")))
-    total = hosts.agg((F.sum("bad") + 1).alias("bad"), (F.sum("n") + 2).alias("n")).select(F.col("bad") / F.col("n"))
-    above, by = hosts.sparkSession.range(1).select(F.lit("").alias("all"), total.scalar().alias("prior")), "all"
-    for level in LEVELS:
-        own = LEVELS[: LEVELS.index(level) + 1]
-        counts = hosts.withColumn("all", F.lit("")).groupBy("all", *own).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-        joined = counts.join(above, by)
-        # Beta-binomial moments: how far rates differ beyond what chance gives, against the prior's own spread.
-        spread = F.col("prior") * (1 - F.col("prior"))
-        fit = joined.agg(
-            F.sum((F.col("bad") - F.col("n") * F.col("prior")) ** 2 - F.col("n") * spread).alias("beyond"),
-            F.sum(F.col("n") * (F.col("n") - 1) * spread).alias("most"),
-        )
-        low, high = PRIOR_WEIGHT
-        share = F.col("beyond") / F.nullif(F.col("most"), F.lit(0.0))
-        weight = fit.select(F.when(share > 0, F.least(F.greatest(1 / share - 1, F.lit(low)), F.lit(high))).otherwise(high))
+    hosts = stored(hosts.withColumns(_levels(F.col("host"))))
+    found = {}
+    for i, level in enumerate(LEVELS):
+        own = LEVELS[: i + 1]
+        joined = hosts.groupBy(*own).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+        if i == 0:  # before any label, all rates are as likely
+            joined = joined.withColumns({"prior": F.lit(0.5), "weight": F.lit(2.0)})
+        else:
+            above = found[LEVELS[i - 1]].select(LEVELS[i - 1], F.col("rate").alias("prior"))
+            joined = joined.join(above, LEVELS[i - 1])
+            joined = joined.withColumn("weight", F.coalesce(_prior_weight(joined).scalar(), F.lit(PRIOR_WEIGHT[1])))
         a = F.col("bad") + F.col("weight") * F.col("prior")
         b = F.col("n") - F.col("bad") + F.col("weight") * (1 - F.col("prior"))
-        above = joined.withColumn("weight", F.coalesce(weight.scalar(), F.lit(high))).select(
-            *own, (a / (a + b)).alias("prior"), (a * b / ((a + b) ** 2 * (a + b + 1))).alias("variance")
-        )
-        by, above = level, above if level == "host" else above.select(level, "prior")
-    return above.select(
-        "host", "suffix", "domain", F.col("prior").alias("rate"), (F.col("prior") - BOUND * F.sqrt("variance")).alias("low")
+        deviation = F.sqrt(a * b / ((a + b) ** 2 * (a + b + 1)))
+        found[level] = stored(joined.select(*own, (a / (a + b)).alias("rate"), (a / (a + b) - BOUND * deviation).alias("low")))
+    return found
+
+
+def _prior_weight(joined: DataFrame) -> DataFrame:
+    """The weight of ``prior`` by beta-binomial moments: how far rates differ beyond what chance gives."""
+    spread = F.col("prior") * (1 - F.col("prior"))
+    fit = joined.agg(
+        F.sum((F.col("bad") - F.col("n") * F.col("prior")) ** 2 - F.col("n") * spread).alias("beyond"),
+        F.sum(F.col("n") * (F.col("n") - 1) * spread).alias("most"),
     )
+    low, high = PRIOR_WEIGHT
+    share = F.col("beyond") / F.nullif(F.col("most"), F.lit(0.0))
+    return fit.select(F.when(share > 0, F.least(F.greatest(1 / share - 1, F.lit(low)), F.lit(high))).otherwise(high))
+
+
+def host_reputation(outcomes: DataFrame) -> DataFrame:
+    """``host``, ``suffix``, ``domain``, ``rate`` and ``low`` per labelled host of ``outcomes(host, poor)``."""
+    return level_reputations(outcomes)["host"].select("host", "suffix", "domain", "rate", "low")
 
 
 def judge_urls(
@@ -97,24 +109,30 @@ def judge_urls(
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``reputation`` per row of ``pages``.
 
-    A fitting rule decides; else the host's reputation, where a host without
-    labelled pages is allowed. ``outcomes`` has ``url`` and ``poor``. A null
-    url, or one without ``://``, has an empty host and path and is allowed.
+    A fitting rule decides; else the host's reputation. Without labelled pages
+    that is its domain's, else its suffix's, else that of all pages.
+    ``outcomes`` has ``url`` and ``poor``. A null url, or one without ``://``,
+    has an empty host and path, no reputation, and is allowed.
     """
     labelled = outcomes.select(F.nullif(url_host(F.col("url")), F.lit("")).alias("host"), "poor")
-    known = host_reputation(labelled).select("host", "low", F.col("rate").alias("reputation"))
     placed = pages.select(
         F.col(id_column).alias("page_id"), url_host(F.col(url_column)).alias("host"), url_path(F.col(url_column)).alias("path")
     )
-    judged = placed.join(known, "host", "left").withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    by_host = F.when(F.col("low") > MAX_POOR_RATE, "block").otherwise("allow")
+    judged = placed.withColumns(_levels(F.col("host")))
+    for level, known in level_reputations(labelled).items():
+        judged = judged.join(known.select(level, F.struct("rate", "low").alias(f"by_{level}")), level, "left")
+    nearest = F.coalesce(*[F.col(f"by_{level}") for level in reversed(LEVELS)])
+    judged = judged.withColumns(
+        {"known": F.when(F.col("host") != "", nearest), "match": matching_rule(F.col("host"), F.col("path"), rules)}
+    )
+    by_host = F.when(F.col("known.low") > MAX_POOR_RATE, "block").otherwise("allow")
     return judged.select(
         "page_id",
         "host",
         "path",
         F.col("match.rule").alias("rule"),
         F.coalesce("match.verdict", by_host).alias("verdict"),
-        "reputation",
+        F.col("known.rate").alias("reputation"),
     )
 
 

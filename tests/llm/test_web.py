@@ -114,6 +114,16 @@ def test_url_rules_and_reputation(spark):
     assert host_reputation(spark.createDataFrame([], "host string, poor boolean")).count() == 0
 
 
+def test_unlabelled_hosts_have_the_reputation_of_the_nearest_level(spark):
+    outcomes = [(f"http://h{i % 20}.poor.shop/", True) for i in range(200)] + [(f"http://h{i}.fine{i % 40}.shop/", False) for i in range(600)]
+    outcomes += [(f"http://h{i}.site{i % 40}.junk/", True) for i in range(100)] + [(f"http://h{i}.site{i % 40}.info/", False) for i in range(400)]
+    urls = ["http://new.poor.shop/", "http://new.fine1.shop/", "http://new.shop/", "http://new.junk/", "http://new.other/", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r for r in judge_urls(pages, spark.createDataFrame(outcomes, "url string, poor boolean")).collect()}
+    assert [found[i].verdict for i in range(len(urls))] == ["block", "allow", "allow", "block", "allow", "allow"]
+    assert abs(found[4].reputation - 301 / 1302) < 1e-9 and found[5].reputation is None
+
+
 def test_secret_ownership(spark):
     # Made up for the test: none of these credentials opens anything.
     shared, own = "AKIA" + "Q" * 16, "token = 'abcDEF123'"
