@@ -4,8 +4,9 @@ A page is a sequence of leaf blocks, each described by the elements around it
 and by its text. The field labels every block as article or not, trained on
 labelled pages by maximum conditional likelihood and decoded by Viterbi.
 Labelled pages need no annotators: many sites mark their article, menus and
-footers with elements that say so. The learned weights carry over to pages
-whose elements only have telling class names, or none.
+footers with elements that say so. Half of them are shown to the field without
+these marks, so it also learns what articles look like on pages whose elements
+only have telling class names, or none.
 """
 
 from __future__ import annotations
@@ -42,26 +43,30 @@ FEATURES = [
 #: What the weights are before any page is seen: landmarks mean what they say, running text is likely an article.
 PRIOR = dict(near_article=3.0, near_other=-3.0, paragraph=0.6, heading=1.0, long=1.0, sentence=0.6, mostly_links=-2.5, short=-0.4)
 PRIOR_CHANGE = 1.0
-#: How strongly landmarks count against the other features when both explain the labels.
-SCALE = np.array([3.0 if f.startswith("near") else 0.5 for f in FEATURES])
+#: Paces at which weights are learned. Landmarks, which pages without them cannot show, adapt faster than the rest.
+SCALE = np.array([3.0 if f.startswith("near") else 1.5 for f in FEATURES])
 
 
 def landmark(block: Block) -> str | None:
     """``article`` or ``other`` by the innermost element that says what it holds; None if none does.
 
     A header inside an article holds its title, so it leaves the question to the element around it.
+    An article's class names are often its topics and do not count, unless the article is part of
+    an aside or of an element named alike, as comments are.
     """
     path = [x for x in block.path if x[0] not in ("html", "body")]
     for i in range(len(path) - 1, -1, -1):
         tag, words = path[i]
         found = words & OTHER_WORDS
+        if tag in ARTICLE_TAGS:
+            return "other" if found and any(t == "aside" or w & found for t, w in path[:i]) else "article"
         if tag == "header" or found == {"header"}:
             if any(t in ARTICLE_TAGS or w & ARTICLE_WORDS and not w & OTHER_WORDS for t, w in path[:i]):
                 continue
             return "other"
         if tag in OTHER_TAGS or found:
             return "other"
-        if tag in ARTICLE_TAGS or words & ARTICLE_WORDS:
+        if words & ARTICLE_WORDS:
             return "article"
     return None
 
@@ -150,21 +155,34 @@ def train_field(pages: list[tuple[np.ndarray, np.ndarray]], passes: int = 30, ra
     return field
 
 
+def without_landmarks(features: np.ndarray) -> np.ndarray:
+    """``features`` as they would be if no element said what it holds."""
+    hidden = features.copy()
+    hidden[:, [FEATURES.index("near_article"), FEATURES.index("near_other")]] = 0
+    hidden[:, FEATURES.index("no_landmark")] = 1
+    return hidden
+
+
 def labelled_page(html: str) -> tuple[np.ndarray, np.ndarray] | None:
-    """Features and labels of a page that marks both its article and other parts by elements; else None."""
+    """Features and labels of a page that marks both its article and other parts by elements; else None.
+
+    The labels come from the elements' tags alone, whatever their names say.
+    """
     blocks = page_blocks(html)
     marks = [next((t for t, _ in reversed(b.path) if t in ARTICLE_TAGS | OTHER_TAGS), None) for b in blocks]
     if not {"article", "main"} & set(marks) or not OTHER_TAGS & set(marks):
         return None
-    return block_features(blocks), np.array([landmark(b) == "article" for b in blocks])
+    unnamed = [Block([(tag, frozenset()) for tag, _ in b.path]) for b in blocks]
+    return block_features(blocks), np.array([landmark(b) == "article" for b in unnamed])
 
 
 def train_on(pages: DataFrame, id_column: str = "page_id", html_column: str = "html", limit: int = TRAINING_PAGES) -> ChainField:
-    """Train a field on up to ``limit`` pages of a table, chosen by a hash of their ids."""
+    """Train a field on up to ``limit`` pages of a table, chosen by a hash of their ids; every other one hides its landmarks."""
     fitting = pages.where(F.length(html_column) <= TRAINING_CHARACTERS)
     chosen = fitting.select(html_column).orderBy(F.xxhash64(id_column), html_column).limit(limit)
     found = (labelled_page(row[0]) for row in chosen.toLocalIterator())
-    return train_field([x for x in found if x is not None])
+    labelled = [x for x in found if x is not None]
+    return train_field([(without_landmarks(x) if i % 2 else x, y) for i, (x, y) in enumerate(labelled)])
 
 
 def main_text(html: str, field: ChainField) -> str:

@@ -86,6 +86,24 @@ def test_main_text_of_an_unseen_layout(spark, sf001):
     assert extract_main_text(pages.limit(0), train_on(pages.limit(0))).count() == 0
 
 
+def test_topics_in_class_names_do_not_hide_an_article():
+    text = "This is a long paragraph of the article, with more than twenty words in it, so that it looks like running text to any reader."
+    comment = "<ol class='comment-list'><li class=comment><article class='comment-body'><p>Thanks, I agree.</p></article></li></ol>"
+    for names in ("post category-legal", "post tag-search", "header"):
+        page = f"<div class='with-sidebar'><nav><a href=/>Home</a></nav><article class='{names}'><h1>Title</h1><p>{text}</p></article>{comment}</div>"
+        assert main_text(page, ChainField.prior()) == f"Title\n\n{text}"
+
+
+def test_text_features_are_learned_from_marked_pages(spark):
+    # Made up for the test: a site whose articles are table cells and whose asides are paragraphs.
+    cells = "".join(f"<tr><td>Value {i} of the list</td></tr>" for i in range(6))
+    asides = "".join(f"<p>Buy number {i} now.</p>" for i in range(6))
+    marked = f"<article><table>{cells}</table></article><aside>{asides}</aside>"
+    trained = train_on(spark.createDataFrame([(i, marked) for i in range(40)], "page_id long, html string"))
+    found = main_text(f"<div><table>{cells}</table></div><div>{asides}</div>", trained)
+    assert found == "\n\n".join(f"Value {i} of the list" for i in range(6))
+
+
 def test_main_text_of_stored_pages(spark, sf001):
     html = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     for r in page_main_text(spark, sf001).collect():
