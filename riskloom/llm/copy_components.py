@@ -40,7 +40,7 @@ TREES = 7
 #: so that they do not die out further down.
 TWO_IN_1000 = 300
 #: Documents of a block; a node of this size is compared at once.
-BLOCK = 512
+BLOCK = 1024
 #: Levels after which a node that did not fall apart is compared as it is, block by block.
 LEVELS = 24
 
@@ -136,6 +136,7 @@ def _deep_trees(classes: DataFrame, trees: int) -> DataFrame:
     """
     roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(trees).cast("long")))
     level = _children(classes.select("node", "known", "least", roots.alias("place"))).drop("least")
+    kept = ["place", "node", "known"]
     tasks = None
     for depth in range(1, LEVELS + 1):
         parts = level.groupBy("place", "known").count()
@@ -145,10 +146,13 @@ def _deep_trees(classes: DataFrame, trees: int) -> DataFrame:
         small = (F.col("n") * F.col("others") <= BLOCK * BLOCK) | F.lit(depth == LEVELS)
         ready = _blocks(open_nodes.where(small))
         tasks = ready if tasks is None else tasks.unionByName(ready)
-        rest = open_nodes.where(~small).select("place", "node", "known")
+        rest = open_nodes.where(~small).select(kept)
         if rest.isEmpty():
             break
-        level = _children(rest.join(classes.select("node", "least"), "node")).drop("least")
+        if depth == 1:  # most documents part at the first level; the hashes of the others go on with them
+            rest = rest.join(classes.select("node", "least"), "node")
+            kept.append("least")
+        level = _children(rest)
     return tasks
 
 
