@@ -11,6 +11,8 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
+import sys
 import unicodedata
 
 import numpy as np
@@ -64,6 +66,21 @@ def byte_level_encoder(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return encoder, lengths
 
 
+@functools.cache
+def library_encoder(path: str) -> Tokenizer:
+    """The ``tokenizers`` library's own encoder, for texts that the fast ones can't take."""
+    return Tokenizer.from_file(path)
+
+
+@functools.cache
+def unassigned_characters() -> re.Pattern[str]:
+    """Characters that this Python's Unicode tables don't know; newer tables may give them a class."""
+    unknown = [c for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Cn"]
+    edges = [i for i in range(1, len(unknown)) if unknown[i] != unknown[i - 1] + 1]
+    spans = zip([0, *edges], [*edges, len(unknown)], strict=True)
+    return re.compile("[" + "".join(f"\\U{unknown[a]:08x}-\\U{unknown[b - 1]:08x}" for a, b in spans) + "]")
+
+
 class WordEndEncoder:
     """Ids of a word-end vocabulary for whole Arrow columns of texts.
 
@@ -90,16 +107,16 @@ class WordEndEncoder:
         self._odd = regex.compile("|".join(["\0", *map(regex.escape, added)]))
         self._path = path
 
-    @functools.cached_property
-    def _library(self) -> Tokenizer:
-        return Tokenizer.from_file(self._path)
+    def _is_odd(self, text: str) -> bool:
+        """Whether a text holds added tokens, zero bytes or unknown characters, which are left to the library."""
+        return bool(self._odd.search(text)) or not text.isascii() and bool(unassigned_characters().search(text))
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each word's ids begin (one more entry for the end)."""
         text = "\n".join([*words, ""])
         odd = {}
-        if self._odd.search(text):  # added tokens and zero bytes are left to the library
-            odd = {i: word for i, word in enumerate(words) if self._odd.search(word)}
+        if self._is_odd(text):
+            odd = {i: word for i, word in enumerate(words) if self._is_odd(word)}
             text = "\n".join(["" if i in odd else word for i, word in enumerate(words)] + [""])
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         pieces = self._piece.findall(text)
@@ -111,7 +128,7 @@ class WordEndEncoder:
         if odd:
             each = np.split(ids, starts[1:-1])
             for i, word in odd.items():
-                each[i] = np.array(self._library.encode(word, add_special_tokens=False).ids, np.uint32)
+                each[i] = np.array(library_encoder(self._path).encode(word, add_special_tokens=False).ids, np.uint32)
             starts = np.concatenate([[0], np.cumsum([len(x) for x in each])])
             ids = np.concatenate(each)
         return ids.astype(np.uint32), starts

@@ -23,6 +23,8 @@ WINDOW = 13
 SHINGLE = 3
 #: A document is contaminated if at least one in this many of its words lies in an occurrence of a window.
 WORDS_PER_HIT = 20
+#: Words of a text that one row answers for while shingles are looked up.
+SEGMENT = 1024
 #: Windows broadcast at once, about 20 MB. A larger benchmark is searched in several passes.
 BROADCAST_WINDOWS = 200_000
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -57,10 +59,35 @@ def item_windows(items: DataFrame, window: int = WINDOW, id_column: str = "item_
     )
 
 
-def _positioned(docs: DataFrame, sizes: list[int]) -> DataFrame:
-    """One row per shingle of each document, after one with shingle 0 that stands for the document."""
-    arrays = [_shingles(F.col("words"), size) for size in sizes]
-    return docs.select("*", F.posexplode(F.concat(F.array(F.lit(0).cast("long")), *arrays)).alias("at", "shingle"))
+def _segments(docs: DataFrame, window: int) -> DataFrame:
+    """Cut each document's ``words`` into segments, so that a row stays small however long its text is.
+
+    A segment answers for ``SEGMENT`` words from ``base`` on. Its ``words`` begin at ``origin`` and
+    reach a window further at both ends. ``total`` counts the document's words.
+    """
+    total = F.size("words")
+
+    def segment(number: Column) -> Column:
+        origin = F.greatest(number * SEGMENT - window, F.lit(0))
+        return F.struct(
+            (number * SEGMENT).alias("base"),
+            origin.alias("origin"),
+            F.slice(F.col("words"), origin + 1, (number + 1) * SEGMENT + window - origin).alias("words"),
+        )
+
+    numbers = F.sequence(F.lit(0), F.floor(F.greatest(total - 1, F.lit(0)) / SEGMENT).cast("int"))
+    cut = docs.select(*[c for c in docs.columns if c != "words"], total.alias("total"), F.explode(F.transform(numbers, segment)).alias("s"))
+    return cut.select("*", "s.*").drop("s")
+
+
+def _positioned(segments: DataFrame, sizes: list[int]) -> DataFrame:
+    """One row per shingle of each document and its place ``at``; shingle 0, once per document, stands for the document itself."""
+    own = F.col("base") - F.col("origin")
+    places = [F.slice(_shingles(F.col("words"), size), own + 1, F.lit(SEGMENT)) for size in sizes]
+    itself = F.when(F.col("base") == 0, F.array(F.struct(F.lit(-1).alias("at"), F.lit(0).cast("long").alias("shingle"))))
+    found = [F.transform(p, lambda s, i: F.struct((F.col("base") + i).alias("at"), s.alias("shingle"))) for p in places]
+    both = F.concat(F.coalesce(itself, F.array().cast("array<struct<at:int,shingle:bigint>>")), *found)
+    return segments.select("*", F.explode(both).alias("p")).select(*segments.columns, "p.*")
 
 
 def _rarest_shingles(docs: DataFrame, windows: DataFrame, sizes: list[int], broadcast: bool) -> DataFrame:
@@ -72,7 +99,7 @@ def _rarest_shingles(docs: DataFrame, windows: DataFrame, sizes: list[int], broa
     )
     placed = windows.select("*", F.posexplode(F.slice(own, 1, F.size("words") - F.col("size") + 1)).alias("place", "shingle"))
     wanted = placed.select("shingle").distinct()
-    found = _positioned(docs.select("words"), sizes).select("shingle")
+    found = _positioned(docs.select("total", "base", "origin", "words"), sizes).select("shingle")
     if not broadcast:
         found = found.groupBy("shingle").count()
     counts = found.join(F.broadcast(wanted) if broadcast else wanted, "shingle").groupBy("shingle")
@@ -103,6 +130,7 @@ def find_contamination(
         F.col(id_column).alias("doc_id"),
         folded_words(F.col(text_column)).alias("words"),
     )
+    docs = _segments(docs, window)
     windows = item_windows(items, window).checkpoint()
     summary = windows.agg(F.count("*").alias("n"), F.collect_set("size").alias("sizes")).first()
     parts = max(1, -(-summary.n // BROADCAST_WINDOWS))
@@ -113,26 +141,26 @@ def find_contamination(
         "0L shingle", "0 place", "string(null) window", "0 length", "string(null) item"
     )
     places = _positioned(docs, sizes)
-    begin = (F.col("at") - 1) % F.size("words") - F.col("place")
-    stands = F.col("at") == 0
+    stands = F.col("at") < 0
+    inside = F.col("begin") - F.col("origin")
     hits = None
     for part in range(parts):
         chosen = this.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part) if parts > 1 else this
         chosen = chosen.union(stand_in) if part == 0 else chosen
         found = (
             places.join(F.broadcast(chosen), "shingle")
-            .withColumn("begin", F.when(~stands, begin))
+            .withColumn("begin", F.when(~stands, F.col("at") - F.col("place")))
             .where(
                 F.when(stands, F.col("window").isNull()).otherwise(
                     (F.col("begin") >= 0)
-                    & (F.col("begin") + F.col("length") <= F.size("words"))
-                    & (F.array_join(F.slice("words", F.greatest("begin", F.lit(0)) + 1, F.col("length")), " ") == F.col("window"))
+                    & (F.col("begin") + F.col("length") <= F.col("total"))
+                    & (F.array_join(F.slice("words", F.greatest(inside, F.lit(0)) + 1, F.col("length")), " ") == F.col("window"))
                 )
             )
             .select(
                 "row",
                 "doc_id",
-                F.when(stands, F.size("words")).alias("n_words"),
+                F.when(stands, F.col("total")).alias("n_words"),
                 F.when(~stands, F.struct("begin", (F.col("begin") + F.col("length")).alias("end"))).alias("span"),
                 "item",
             )

@@ -62,7 +62,7 @@ def group_of_character() -> np.ndarray:
 
 def count_vectors(words: list[bytes]) -> np.ndarray:
     """One row of group counts per Latin-1 word."""
-    lengths = np.array([len(w) for w in words])
+    lengths = np.array([len(w) for w in words], np.int64)
     groups = group_of_character()[np.frombuffer(b"".join(words), np.uint8)]
     size = len(GROUPS) + 1
     flat = np.bincount(np.repeat(np.arange(len(words)), lengths) * size + groups, minlength=len(words) * size)
@@ -87,7 +87,7 @@ class SubTrie:
 
     def __init__(self, words: list[bytes], counts: np.ndarray, level: int) -> None:
         vectors = count_vectors(words)[:, level:]
-        order = np.lexsort(vectors.T[::-1]) if len(words) else np.zeros(0, np.int64)
+        order = np.lexsort(vectors.T[::-1]) if vectors.size else np.arange(len(words))
         self.words, self.counts, self.vectors = [words[i] for i in order], counts[order], vectors[order]
 
     def search(self, words: list[bytes], surplus: np.ndarray, deficit: np.ndarray, level: int) -> list[tuple[int, int, int]]:

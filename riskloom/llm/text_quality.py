@@ -24,7 +24,7 @@ from riskloom.llm.arrow_batches import slices
 from riskloom.llm.text_arrays import WHITE_SPACE, TextBytes, mixed, windows
 from riskloom.llm.stored_tables import stored
 
-SYMBOLS = np.isin(np.arange(256), list(b"[#*$%&|<>]"))
+SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -151,12 +151,13 @@ def _with_precision(estimates: DataFrame, size: int) -> DataFrame:
 
 
 def outlier_distances(rows: DataFrame, groups: list[str], features: list[Column]) -> DataFrame:
-    """Each row's squared robust distance from its group, as column ``distance``; null in tables under ``MIN_GROUP`` rows.
+    """Each row's squared robust distance from its group, as column ``distance``.
 
     ``rows`` must be cheap to read again (a stored table), as each step of the
     estimate aggregates all of them. Null group values form groups of their own.
     Groups under ``MIN_GROUP`` rows are judged by the estimate for all rows with
     their first group value, or for the whole table if those are too few as well.
+    Small tables are judged too: every variance has a least value.
     What is known of each group is stored before it is joined with the rows, so
     rows are not shuffled for it unless there are very many groups.
     """
@@ -189,11 +190,11 @@ def outlier_distances(rows: DataFrame, groups: list[str], features: list[Column]
     # The core's covariance is too small by a factor that the median distance shows: it should be
     # near the chi-square median.
     scales = far.groupBy("pool").agg(
-        (F.percentile_approx("d", 0.5, 1000) / _chi_square(size, 0.5)).alias("scale"), F.count("*").alias("n")
+        (F.percentile_approx("d", 0.5, 1000) / _chi_square(size, 0.5)).alias("scale")
     )
-    distance = F.when(F.col("n") >= MIN_GROUP, _distance(size) / F.greatest("scale", F.lit(1.0)))
+    distance = _distance(size) / F.greatest("scale", F.lit(1.0))
     judged = x.join(chosen.drop("within"), "own").join(stored(estimates.join(scales, "pool")), "pool")
-    return judged.withColumn("distance", distance).drop("x", "own", "pool", "centre", "precision", "scale", "n")
+    return judged.withColumn("distance", distance).drop("x", "own", "pool", "centre", "precision", "scale")
 
 
 def judge_quality(

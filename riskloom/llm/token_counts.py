@@ -4,7 +4,8 @@ A long text is encoded in overlapping chunks. Two neighbouring encodings are
 spliced at a boundary that both have inside the overlap and that no context can
 move: white space after other text, or punctuation after a letter, where the
 vocabulary's pattern always begins a new piece. If an overlap has no such
-boundary it is widened, up to encoding both chunks as one.
+boundary it is widened, up to encoding both chunks as one. Texts with extremely long
+runs of white space are left to the ``tokenizers`` library.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.bpe import byte_level_encoder, tokenizer_file
+from riskloom.llm.bpe import byte_level_encoder, library_encoder, tokenizer_file
 
 CHUNK = 32_768
 OVERLAP = 512
 TOKEN_LIMIT = 1024
 #: Characters before a chunk's end that may belong to an added token which the end cuts.
 MARGIN = 64
+#: The fast encoder's pattern gives up on white space of some 700,000 characters.
+LONG_GAP = regex.compile(r"\s{100000}")
 STABLE = regex.compile(r"(?<=\S)[ \t\n\r\f\v]|(?<=\p{L})[^\s\p{L}\p{N}]")
 
 
@@ -84,6 +87,8 @@ def token_count(text: Column | str, tokenizer: str, chunk: int = CHUNK, overlap:
             [
                 len(encoder.encode(t, allowed_special="all"))
                 if len(t) <= chunk
+                else len(library_encoder(tokenizer).encode(t, add_special_tokens=False))
+                if LONG_GAP.search(t)
                 else count_long_text(t, encoder, lengths, chunk, overlap)
                 for t in (x.as_py() or "" for x in texts)
             ],
