@@ -33,11 +33,15 @@ GROUPS = ["eé", "tz", "nq", "hx", "oj", "rk", "aà", "sv", "iw", "ly", "dp", "u
 #: Levels of the trie that Spark walks between two looks at the sizes below.
 STEP = 3
 #: Words below a node that one task searches.
-SUBTREE = 20_000
-#: Words below which the search compares vectors directly instead of branching on.
-LEAF = 24
+SUBTREE = 100_000
+#: Words that make a leaf; the search does not branch below it.
+LEAF = 48
 #: Searching words handled at once in a task.
 SEARCHING = 50_000
+#: Words of up to this many characters are verified many at a time.
+WIDTH = 32
+#: Characters of which two near words share the first or the last, as one edit can't touch both ends.
+END = 3
 
 
 def words_of(text: Column) -> Column:
@@ -82,40 +86,76 @@ def one_edit_apart(a: bytes, b: bytes) -> bool:
     return a[low + (len(a) == len(b)) :] == b[low + 1 :]
 
 
+class WordTable:
+    """Latin-1 words with their count vectors and, for verification, their characters from both ends."""
+
+    def __init__(self, words: list[bytes]) -> None:
+        self.words, self.vectors = words, count_vectors(words)
+        self.lengths = np.array([len(w) for w in words], np.int32)
+        # Only the beginning and the end of a long word fit; it is then verified on its own.
+        rows = [w[:WIDTH].ljust(WIDTH, b"\0") for w in words], [w[: -WIDTH - 1 : -1].ljust(WIDTH, b"\0") for w in words]
+        self.ahead, self.back = (np.frombuffer(b"".join(r), np.uint8).reshape(-1, WIDTH) for r in rows)
+        powers = 256 ** np.arange(END, dtype=np.int32)
+        self.first, self.last = (m[:, :END].astype(np.int32) @ powers for m in (self.ahead, self.back))
+
+
+def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Length of the common beginning of each pair of rows."""
+    differ = a != b
+    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
+
+
+def verified(a: WordTable, i: np.ndarray, b: WordTable, j: np.ndarray) -> np.ndarray:
+    """Which pairs of words are exactly one edit apart: their common ends leave one character of the longer word."""
+    longer, gap = np.maximum(a.lengths[i], b.lengths[j]), np.abs(a.lengths[i] - b.lengths[j])
+    ends = _same(a.ahead[i], b.ahead[j]) + _same(a.back[i], b.back[j])
+    near = (gap <= 1) & (ends >= longer - 1) & ((gap == 1) | (ends < longer))
+    for k in np.flatnonzero((longer > WIDTH) & (gap <= 1)):
+        near[k] = one_edit_apart(a.words[i[k]], b.words[j[k]])
+    return near
+
+
 class SubTrie:
     """The words below one node of the trie, searched depth first."""
 
     def __init__(self, words: list[bytes], counts: np.ndarray, level: int) -> None:
         vectors = count_vectors(words)[:, level:]
         order = np.lexsort(vectors.T[::-1]) if vectors.size else np.arange(len(words))
-        self.words, self.counts, self.vectors = [words[i] for i in order], counts[order], vectors[order]
+        self.table, self.counts, self.level = WordTable([words[i] for i in order]), counts[order], level
+        self.place = np.empty(len(words), np.int64)  # in code-point order
+        self.place[sorted(range(len(words)), key=self.table.words.__getitem__)] = np.arange(len(words))
 
-    def search(self, words: list[bytes], surplus: np.ndarray, deficit: np.ndarray, level: int) -> list[tuple[int, int, int]]:
-        """(searching word, near word, its count) for all near pairs.
+    def search(self, words: list[bytes], surplus: np.ndarray, deficit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Indexes of all near pairs: the searching word and the word below this node.
 
-        ``surplus`` and ``deficit`` say what each searching word may still spend below this node.
+        ``surplus`` and ``deficit`` say what each searching word may still spend here.
         """
-        vectors, found = count_vectors(words)[:, level:], []
-        open_nodes = [(0, 0, len(self.words), np.arange(len(words)), surplus, deficit)]
+        seeking, table = WordTable(words), self.table
+        vectors, depths, found = table.vectors, table.vectors.shape[1], [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        open_nodes = [(self.level, 0, len(table.words), np.arange(len(words)), surplus, deficit)]
         while open_nodes:
             depth, begin, end, who, more, less = open_nodes.pop()
-            if end - begin <= LEAF or depth == self.vectors.shape[1]:
-                gaps = self.vectors[None, begin:end, depth:] - vectors[who, None, depth:]
-                fits = (np.maximum(gaps, 0).sum(2) <= more[:, None]) & (np.maximum(-gaps, 0).sum(2) <= less[:, None])
-                for i, j in np.argwhere(fits):
-                    if one_edit_apart(words[who[i]], self.words[begin + j]):
-                        found.append((int(who[i]), begin + int(j), int(self.counts[begin + j])))
+            if end - begin <= LEAF or depth == depths:
+                for low in range(begin, end, LEAF):
+                    leaf = slice(low, min(low + LEAF, end))
+                    alike = seeking.first[who, None] == table.first[leaf]
+                    alike |= seeking.last[who, None] == table.last[leaf]
+                    i, j = np.nonzero(alike)
+                    i, j = who[i], j + low
+                    near = verified(seeking, i, table, j)
+                    found.append((i[near], j[near]))
                 continue
-            column = self.vectors[begin:end, depth]
+            column = vectors[begin:end, depth]
             edges = [0, *(np.flatnonzero(np.diff(column)) + 1), end - begin]
-            own = vectors[who, depth]
+            own = seeking.vectors[who, depth]
             for low, high in zip(edges[:-1], edges[1:], strict=True):
                 gap = column[low] - own
-                spent_more, spent_less = more - np.maximum(gap, 0), less - np.maximum(-gap, 0)
-                left = (spent_more >= 0) & (spent_less >= 0)
-                if left.any():
-                    open_nodes.append((depth + 1, begin + low, begin + high, who[left], spent_more[left], spent_less[left]))
-        return found
+                left = np.flatnonzero((gap <= more) & (-gap <= less))
+                if len(left):
+                    gap = gap[left]
+                    spent = more[left] - np.maximum(gap, 0), less[left] - np.maximum(-gap, 0)
+                    open_nodes.append((depth + 1, begin + low, begin + high, who[left], *spent))
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
 def _vector(word: Column) -> Column:
@@ -178,18 +218,15 @@ def _near_words(lie: DataFrame, search: DataFrame) -> DataFrame:
 
         def found() -> pa.RecordBatch:
             words = [w for w, _, _ in seeking]
-            best: dict[int, tuple[int, int]] = {}
-            near = np.zeros(len(words), np.int64)
-            for who, which, n in trie.search(words, *(np.array([s[i] for s in seeking]) for i in (1, 2)), level):
-                near[who] += 1
-                if who not in best or (-n, trie.words[which]) < (-best[who][0], trie.words[best[who][1]]):
-                    best[who] = n, which
-            who = sorted(best)
+            who, near = trie.search(words, *(np.array([s[i] for s in seeking]) for i in (1, 2)))
+            order = np.lexsort((trie.place[near], -trie.counts[near], who))
+            who, first, n_near = np.unique(who[order], return_index=True, return_counts=True)
+            best = near[order][first]
             columns = [
                 pa.array([words[i].decode("latin-1") for i in who], pa.string()),
-                pa.array(near[who], pa.int64()),
-                pa.array([best[i][0] for i in who], pa.int64()),
-                pa.array([trie.words[best[i][1]].decode("latin-1") for i in who], pa.string()),
+                pa.array(n_near, pa.int64()),
+                pa.array(trie.counts[best], pa.int64()),
+                pa.array([trie.table.words[i].decode("latin-1") for i in best], pa.string()),
             ]
             return pa.RecordBatch.from_arrays(columns, ["word", "n_near", "n", "near"])
 
@@ -235,7 +272,7 @@ def _roots(forms: DataFrame) -> DataFrame:
 def spelling_forms(counts: DataFrame, times: int = TIMES) -> DataFrame:
     """``word``, ``form``, ``root``, ``n``, ``n_near`` and ``form_n`` per row of ``counts(word, n)``.
 
-    Words are distinct and consist of the characters of ``RUN``. Two are near if exactly
+    Words are distinct and consist of six or more characters of ``RUN``. Two are near if exactly
     one character is inserted, deleted or replaced. A word's ``form`` is the most frequent
     word near it, the first in code-point order among equals, if that occurs at least
     ``times`` as often as the word; else null. ``root`` is where forms lead in the end.

@@ -107,7 +107,7 @@ def test_spelling_forms_equal_all_pairs(spark, monkeypatch, subtree):
 def test_one_edit():
     assert one_edit_apart(b"colour", b"color") and one_edit_apart(b"abc", b"abd") and one_edit_apart(b"", b"a")
     assert not one_edit_apart(b"abc", b"abc") and not one_edit_apart(b"abc", b"acb") and not one_edit_apart(b"a", b"abc")
-    assert SubTrie([], np.zeros(0, np.int64), 0).words == []
+    assert SubTrie([], np.zeros(0, np.int64), 0).table.words == []
 
 
 def test_typing_errors_follow_from_id_and_word(spark):
