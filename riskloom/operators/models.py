@@ -6,7 +6,7 @@
 2. fits the encoders on the cleaned rows; target codes of the training rows
    are cross-fitted (each row encoded from the other folds), while the saved
    encoder holds codes from all training rows for later scoring;
-3. undersamples the majority class (training rows only) and adds balanced
+3. resamples the training rows (see ``TrainingOptions``) and adds balanced
    class weights;
 4. assembles the model inputs into a vector and fits the learner.
 
@@ -32,23 +32,33 @@ from pyspark.sql import functions as F
 from riskloom.functions.hashing import uniform
 from riskloom.operators import cleaning as C
 from riskloom.operators import encoding as E
+from riskloom.operators.neighbors import oversample_and_clean
 from riskloom.operators.sampling import balanced_weights, stratified_folds, undersample
 from riskloom.sources.sinks import read_json, write_json
 from riskloom.plans.spec import SHIPPED_CLEANING, SHIPPED_ENCODING, CleaningSpec, EncodingSpec
 
 LEARNERS = ("dummy_classifier", "logistic_regression", "random_forest", "gradient_boosting")
+RESAMPLING = ("none", "under", "over")
 
 
 @dataclass(frozen=True)
 class TrainingOptions:
-    """How a model is fitted: resampling, weighting, cross-fitting and the seed."""
+    """How a model is fitted: resampling, weighting, cross-fitting and the seed.
 
-    resample: str | None = "under"
+    ``resample`` is ``none``, ``under`` (drop majority rows) or ``over`` (add synthetic
+    minority rows, then drop rows among neighbours of the other class).
+    """
+
+    resample: str = "under"
     ratio: float = 0.3
     class_weight: bool = True
     target_folds: int = 5
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.resample not in RESAMPLING:
+            raise ValueError(f"unknown resampling {self.resample!r}; expected one of {RESAMPLING}")
+
 
 def mllib_learner(name: str, params: dict[str, Any], weight_col: str | None, n_rows: int | None = None):
     """An MLlib classifier for a learner name and scikit-learn-style hyperparameter names.
@@ -238,6 +248,8 @@ def prepare_training(
     features = [name for _, name in encoder.output_columns()]
     if options.resample == "under":
         encoded = undersample(encoded, label, id_col, options.ratio, salt=f"undersample:{options.seed}")
+    elif options.resample == "over":
+        encoded = oversample_and_clean(encoded, id_col, label, features, options.ratio, salt=f"smote:{options.seed}")
     if options.class_weight:
         encoded = balanced_weights(encoded, label)
     return PreparedTraining(encoded, cleaning, encoder, features)

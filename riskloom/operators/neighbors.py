@@ -24,10 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from riskloom.functions.hashing import uniform
+from riskloom.operators.pivot_neighbors import nearest_by_pivots
 from riskloom.operators.ranking import exact_rank
 from riskloom.operators.sampling import class_counts
 from riskloom.session import shared_folder
 
+#: A grid copies each query to 2**d cells; over more columns the search goes by pivots.
+GRID_DIMENSIONS = 8
+
 
 def _coords(features: Sequence[str]) -> list[str]:
     return [f"_x{i}" for i in range(len(features))]
@@ -45,6 +49,8 @@ def nearest_neighbors(
     A row never counts as its own neighbour (same id). Rank 1 is the nearest;
     equal distances rank by the smaller neighbour id.
     """
+    if len(features) > GRID_DIMENSIONS:
+        return nearest_by_pivots(queries, reference, id_col, features, k)
     shared_folder(queries.sparkSession)
     xs = _coords(features)
     q = queries.select(F.col(id_col).alias("_qid"), *[F.col(f).cast("double").alias(x) for f, x in zip(features, xs)])
@@ -175,3 +181,13 @@ def smote(
         F.lit(True).alias("synthetic"),
     )
     return base.unionByName(made)
+
+
+def oversample_and_clean(
+    df: DataFrame, id_col: str, label: str, features: Sequence[str], ratio: float = 0.3, salt: str = "smote"
+) -> DataFrame:
+    """``smote``, then ``edited_nearest_neighbours`` over original and synthetic rows alike; synthetic ids are null."""
+    shared_folder(df.sparkSession)
+    grown = smote(df, id_col, label, features, ratio, salt=salt).drop("synthetic").checkpoint()
+    numbered = grown.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    return edited_nearest_neighbours(numbered, "_row", label, features).drop("_row")

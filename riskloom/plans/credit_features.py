@@ -251,6 +251,12 @@ def with_income_per_year_employed(
     return joined.withColumn("INCOME_PER_YEAR_EMPLOYED", value).drop("_m")
 
 
+#: History tables in the order in which ``applicant_features`` takes them.
+HISTORY_TABLES = (
+    "bureau", "bureau_balance", "previous_application", "credit_card_balance", "installments_payments", "pos_cash_balance",
+)
+
+
 def applicant_features(
     application: DataFrame,
     bureau: DataFrame,
@@ -283,6 +289,4 @@ def load_applicant_features(
     spark: SparkSession, root: str, applicants: str = "application", **kwargs
 ) -> DataFrame:
     """Read the seven tables below ``root`` and build the wide applicant rows."""
-    names = [applicants, "bureau", "bureau_balance", "previous_application",
-             "credit_card_balance", "installments_payments", "pos_cash_balance"]
-    return applicant_features(*[read_table(spark, root, name) for name in names], **kwargs)
+    return applicant_features(*[read_table(spark, root, name) for name in (applicants, *HISTORY_TABLES)], **kwargs)

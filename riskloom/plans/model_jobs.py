@@ -14,6 +14,7 @@ import os
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from statistics import mean, pstdev
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from riskloom.functions.hashing import uniform
 from riskloom.operators import metrics as M
 from riskloom.operators.cleaning import clean
 from riskloom.operators.encoding import fit_column_encoder
-from riskloom.operators.models import RiskModel, TrainingOptions, fit_prepared, fit_risk_model
+from riskloom.operators.models import RESAMPLING, RiskModel, TrainingOptions, fit_prepared, fit_risk_model
 from riskloom.operators.sampling import stratified_split, undersample
 from riskloom.operators.tuning import (
     cross_validate,
@@ -467,6 +468,26 @@ def child_table_ablation(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "variant string, Roc_auc_mean double, Roc_auc_std double")
 
 
+def compare_resampling(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and deviation of five held-out metrics of one boosted setting, per way to resample its training folds."""
+    train, _ = _parts(spark, root)
+
+    def run(resampling: str) -> list[tuple[str, str, float, float]]:
+        options = TrainingOptions(resample=resampling)
+        folds = prepare_folds(train, 5, options=options)
+        try:
+            found = cross_validate(folds, "gradient_boosting", [BOOSTING_SETTING], options=options, parallelism=5)
+        finally:
+            release_folds(folds)
+        values = {m: [v for _, _, name, v in found if name == m and v is not None] for m in M.METRIC_NAMES}
+        return [(resampling, m, mean(v), pstdev(v)) for m, v in values.items()]
+
+    # Boosting rounds are short Spark jobs one after the other, so the three searches overlap well.
+    with ThreadPoolExecutor(max_workers=len(RESAMPLING)) as pool:
+        rows = [row for part in pool.map(run, RESAMPLING) for row in part]
+    return spark.createDataFrame(rows, "resampling string, metric string, mean double, std double")
+
+
 # ---------------------------------------------------------------- batch scoring
 
 
@@ -489,8 +510,7 @@ def batch_score(
 
 
 def batch_score_applicants(spark: SparkSession, root: str, model_name: str = "random_forest") -> DataFrame:
-    """Score new applicants with the stored model (fitted first when the store lacks it) and write CSV."""
-    load_or_fit(spark, root, model_name)
+    """Score new applicants with a stored model and write CSV; FileNotFoundError when no such model is stored."""
     models_root = os.path.dirname(model_path(spark, root, model_name))
     output = work_path(spark, "scores", _slug(spark, root), model_name)
     batch_score(spark, root, model_name, models_root, output)

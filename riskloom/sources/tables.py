@@ -2,7 +2,7 @@
 
 Tables live as one Parquet file (or folder) per name below a root folder, or as
 headered CSV exports. CSV reads take an explicit schema so that types never
-depend on inference; empty fields and ``NA``-like tokens become null.
+depend on inference; empty fields and the usual marks of missing values become null.
 """
 
 from __future__ import annotations
@@ -15,8 +15,11 @@ from pyspark.sql import types as T
 
 from riskloom.sources.schemas import SCHEMAS
 
-# Tokens a CSV export uses for a missing value, in addition to the empty field.
-CSV_NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null"]
+#: Whole texts of a CSV field that mean a missing value.
+CSV_NULL_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
 
 CREDIT_TABLES = (
     "application",
@@ -54,32 +57,36 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.select(*exprs)
 
 
-def read_csv_table(
-    spark: SparkSession, path: str, name: str | None = None, schema: T.StructType | None = None
-) -> DataFrame:
-    """Read a headered CSV export with a declared schema (the known schema of ``name`` by default).
+def read_csv_table(spark: SparkSession, path: str, table: str | T.StructType) -> DataFrame:
+    """A headered CSV export with the columns and types of ``table``, a credit table's name or a schema.
 
-    Every token in ``CSV_NULL_TOKENS`` in a numeric column and the empty field
-    in any column read as null; NaN never survives into a double column.
+    Columns are found by their name in the header, in any order; others are left out, and a
+    missing one is an error. Text keeps its commas, quotes, line breaks and outer white space.
+    A field is null if its whole text is one of ``CSV_NULL_TOKENS``. A number that can't be
+    read is an error too. A file with line breaks in its fields can't be split, so each file
+    is read by one task: large exports should come as folders of many files.
     """
-    if schema is None:
-        if name is None or name not in SCHEMAS:
-            raise ValueError("read_csv_table needs a schema or a known table name")
-        schema = SCHEMAS[name]
-    raw_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = (
-        spark.read.option("header", True)
-        .option("mode", "FAILFAST")
-        .option("emptyValue", None)
-        .schema(raw_schema)
-        .csv(path)
-    )
-    exprs = []
+    schema = SCHEMAS[table] if isinstance(table, str) else table
+    options = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "enforceSchema": False}
+    raw = spark.read.options(**options).csv(path)
+    absent = [f.name for f in schema.fields if f.name not in raw.columns]
+    if absent:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+    columns = []
     for field in schema.fields:
-        col = F.col(field.name)
-        if isinstance(field.dataType, T.StringType):
-            exprs.append(F.when(col == "", None).otherwise(col).alias(field.name))
-        else:
-            cleaned = F.when(F.trim(col).isin(CSV_NULL_TOKENS), None).otherwise(F.trim(col))
-            exprs.append(cleaned.try_cast(field.dataType).alias(field.name))
-    return nan_to_null(raw.select(*exprs))
+        text = F.col(f"`{field.name}`")
+        known = F.when(~text.isin(CSV_NULL_TOKENS), text)
+        columns.append(_parsed(known, field).alias(field.name))
+    return raw.select(*columns)
+
+
+def _parsed(text: Column, field: T.StructField) -> Column:
+    """``text`` in the field's type. Exports write whole numbers with gaps as ``3.0``, which is an integer as well."""
+    if isinstance(field.dataType, T.StringType):
+        return text
+    value = text.try_cast(field.dataType)
+    if isinstance(field.dataType, T.IntegralType):
+        real = text.try_cast("double")
+        value = F.coalesce(value, F.when(real == F.floor(real), real.try_cast(field.dataType)))
+    problem = F.raise_error(F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), text))
+    return F.when(text.isNull(), None).otherwise(F.coalesce(value, problem.cast(field.dataType)))
