@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.hashing import uniform
+from riskloom.operators import explain as X
 from riskloom.operators import metrics as M
 from riskloom.operators.cleaning import clean
 from riskloom.operators.encoding import fit_column_encoder
@@ -163,7 +164,8 @@ def stored_search(
 
     The key covers the learner, the candidates, the training options and the
     cleaning spec, so a stored result is only reused for the same search.
-    ``folds`` supplies prepared folds to share between searches.
+    ``folds`` supplies prepared folds to share between searches. A search that was
+    stopped continues with the fits it has not finished.
     """
     base = work_path(spark, "searches", _slug(spark, root), f"{learner}-{_search_key(learner, candidates, options, spec)}")
     try:
@@ -174,7 +176,7 @@ def stored_search(
         pass
     train, _ = _parts(spark, root)
     result = search(train, learner, candidates, options=options, cleaning_spec=spec,
-                    folds=folds() if folds is not None else None)
+                    folds=folds() if folds is not None else None, scores_root=f"{base}/scores")
     result.best_model.save(spark, f"{base}/model")
     write_json(spark, {"candidates": result.candidates, "scores": result.scores, "best": result.best_index},
                f"{base}/result")
@@ -370,11 +372,12 @@ def model_ranking(spark: SparkSession, selection: DataFrame) -> DataFrame:
     return leaderboard(wide)
 
 
-def evaluate_model(spark: SparkSession, root: str, name: str = "random_forest") -> DataFrame:
+def evaluate_model(spark: SparkSession, root: str, name: str = "logistic_regression") -> DataFrame:
     """Train one named learner as the selection job does; report CV and validation metrics.
 
-    For non-baseline learners the confusion matrix, ROC and PR curves of the
-    validation scores are stored next to the model as diagnostic tables.
+    For searched learners the confusion matrix, ROC and PR curves of the
+    validation scores are stored next to the model as diagnostic tables, and
+    for tree learners also the importance of their inputs by attribution.
     """
     train, validation = _parts(spark, root)
     plans = {
@@ -392,11 +395,15 @@ def evaluate_model(spark: SparkSession, root: str, name: str = "random_forest")
     scored = model.score(validation).persist()
     row = M.all_metrics(scored, LABEL, "probability", THRESHOLD).first()
     rows += [("holdout", m, row[m]) for m in M.METRIC_NAMES]
-    if name not in BASELINES:
+    if name in plans:
         base = model_path(spark, root, f"{name}_evaluation")
         M.confusion_matrix(scored, LABEL, "probability", THRESHOLD).write.mode("overwrite").parquet(f"{base}/confusion")
         M.roc_curve(scored, LABEL, "probability").write.mode("overwrite").parquet(f"{base}/roc")
         M.pr_curve(scored, LABEL, "probability").write.mode("overwrite").parquet(f"{base}/pr")
+        if name not in BASELINES:
+            scratch = work_path(spark, "explain", _slug(spark, root), f"evaluation-{name}")
+            values = X.shap_values(spark, scored, model.mllib.stages[-1], ID, model.features, scratch)
+            X.importance(values).write.mode("overwrite").parquet(f"{base}/importance")
         model.save(spark, f"{base}/model")
     scored.unpersist()
     return spark.createDataFrame(rows, "source string, metric string, value double")
