@@ -83,11 +83,12 @@ def _segments(docs: DataFrame, window: int) -> DataFrame:
 def _positioned(segments: DataFrame, sizes: list[int]) -> DataFrame:
     """One row per shingle of each document and its place ``at``; shingle 0, once per document, stands for the document itself."""
     own = F.col("base") - F.col("origin")
-    places = [F.slice(_shingles(F.col("words"), size), own + 1, F.lit(SEGMENT)) for size in sizes]
-    itself = F.when(F.col("base") == 0, F.array(F.struct(F.lit(-1).alias("at"), F.lit(0).cast("long").alias("shingle"))))
-    found = [F.transform(p, lambda s, i: F.struct((F.col("base") + i).alias("at"), s.alias("shingle"))) for p in places]
-    both = F.concat(F.coalesce(itself, F.array().cast("array<struct<at:int,shingle:bigint>>")), *found)
-    return segments.select("*", F.explode(both).alias("p")).select(*segments.columns, "p.*")
+    itself = F.array(F.when(F.col("base") == 0, F.lit(0).cast("long")))
+    places = F.posexplode(F.concat(itself, *[F.slice(_shingles(F.col("words"), size), own + 1, F.lit(SEGMENT)) for size in sizes]))
+    found = segments.select("*", places.alias("number", "shingle"))
+    count = F.greatest(F.least(F.col("total") - F.col("base"), F.lit(SEGMENT)), F.lit(1))
+    at = F.when(F.col("number") == 0, -1).otherwise(F.col("base") + (F.col("number") - 1) % count)
+    return found.withColumn("at", at).drop("number")
 
 
 def _rarest_shingles(docs: DataFrame, windows: DataFrame, sizes: list[int], broadcast: bool) -> DataFrame:
