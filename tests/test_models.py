@@ -49,6 +49,9 @@ def test_missing_model_fails_clearly(spark, small):
 
 
 def test_batch_scores_keep_repeated_rows(spark, small):
+    with pytest.raises(FileNotFoundError, match="no saved model"):
+        mj.batch_score_applicants(spark, small, "never_saved")
+    mj.load_or_fit(spark, small, "logistic_regression")
     scores = mj.batch_score_applicants(spark, small, "logistic_regression")
     raw = read_table(spark, small, "application_new")
     assert scores.count() == raw.count()
