@@ -1,12 +1,14 @@
 """Near duplicates by a Jaccard join on word n-grams.
 
 Documents with equal n-gram sets form a class and go on as one. MinHash bands,
-as many as the wanted recall needs, bring similar classes together; each band
-bucket adds one star of candidate links, so a bucket of any size costs only its
-rows. Within each group that candidates connect, all pairs are verified on the
-full n-gram sets. A large group is cut into blocks that are compared two at a
-time in separate tasks, and only link counts and group roots leave them, never
-the pairs.
+as many as the wanted recall needs, bring similar classes together in buckets.
+Most bucket mates in a large corpus meet by chance. Their whole signatures tell
+them apart, so only classes that look alike stay candidates, and chance
+meetings don't chain unrelated documents into one ever larger group. Within
+each group that candidates connect, all pairs are verified on the full n-gram
+sets. A large group is cut into blocks that are compared two at a time in
+separate tasks, and only link counts and group roots leave them, never the
+pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ RECALL = 0.9999
 BAND_ROWS = 6
 #: Classes per block of a large group; a task holds the n-grams of two blocks.
 BLOCK = 512
+#: Most classes of a bucket whose signatures one task compares. All classes of a larger bucket stay candidates.
+BUCKET = 2048
 
 
 def band_count(similarity: float = SIMILARITY, recall: float = RECALL, rows: int = BAND_ROWS) -> int:
@@ -38,6 +42,11 @@ def band_count(similarity: float = SIMILARITY, recall: float = RECALL, rows: int
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
 
 
+def least_agreement(similarity: float, values: int) -> int:
+    """Equal MinHash values that a pair of ``similarity`` falls short of less than once in a million times."""
+    return math.floor(values * similarity - 5 * math.sqrt(values * similarity * (1 - similarity)))
+
+
 def ngram_sets(texts: pa.Array, size: int = NGRAM) -> list[np.ndarray]:
     """Sorted distinct n-gram hashes of each text; a text with fewer words has one n-gram of them all.
 
@@ -60,7 +69,7 @@ def ngram_sets(texts: pa.Array, size: int = NGRAM) -> list[np.ndarray]:
 
 
 class Signer:
-    """MinHash band values of n-gram sets."""
+    """MinHash band values of n-gram sets, and the last byte of each MinHash value."""
 
     def __init__(self, bands: int, rows: int) -> None:
         random = np.random.default_rng(7)
@@ -68,7 +77,7 @@ class Signer:
         self.factors = random.integers(0, 2**31, (bands * rows, 1), dtype=np.uint32) * 2 + 1
         self.shifts = random.integers(0, 2**32, (bands * rows, 1), dtype=np.uint32)
 
-    def __call__(self, grams: np.ndarray) -> np.ndarray:
+    def __call__(self, grams: np.ndarray) -> tuple[np.ndarray, bytes]:
         folded = (grams >> np.uint64(32)).astype(np.uint32)
         least = np.full(self.bands * self.rows, 2**32 - 1, np.uint32)
         for i in range(0, len(folded), 4096):
@@ -76,24 +85,83 @@ class Signer:
         total = np.arange(1, self.bands + 1, dtype=np.uint64)
         for column in least.reshape(self.bands, self.rows).T:
             total = mixed(total * WORD_STEP + column)
-        return total.view(np.int64)
+        return total.view(np.int64), least.astype(np.uint8).tobytes()
 
 
 def _signatures(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
-    """``doc_id``, the key of its n-gram set (null without words) and its band values."""
+    """``doc_id``, the key of its n-gram set (null without words), its band values and marks."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signer = Signer(bands, rows)
         for batch in slices(batches, "text"):
             sets = ngram_sets(batch.column("text"), size)
             keys = [hashlib.md5(s.tobytes()).digest() if len(s) else None for s in sets]
-            values = [signer(s) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(keys, pa.binary()), pa.array(values, pa.list_(pa.int64()))],
-                ["doc_id", "set_key", "bands"],
-            )
+            signed = [signer(s) if len(s) else (None, None) for s in sets]
+            columns = [
+                batch.column("doc_id"),
+                pa.array(keys, pa.binary()),
+                pa.array([values for values, _ in signed], pa.list_(pa.int64())),
+                pa.array([marks for _, marks in signed], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_key", "bands", "marks"])
+
+    return docs.mapInArrow(sign, "doc_id long, set_key binary, bands array<long>, marks binary")
+
+
+def alike(nodes: np.ndarray, marks: np.ndarray, least: int) -> np.ndarray:
+    """For each node the first node that it is connected with by steps between rows of ``least`` equal marks or more."""
+    first, left = nodes.copy(), np.arange(len(nodes))
+    while len(left):
+        start, left = left[0], left[1:]
+        front = [start]
+        while front and len(left):
+            near = (marks[left] == marks[front.pop()]).sum(axis=1) >= least
+            first[left[near]] = nodes[start]
+            front += left[near].tolist()
+            left = left[~near]
+    return first
+
+
+def _candidates(classes: DataFrame, least: int) -> DataFrame:
+    """Links (a, b) that connect all classes which share a bucket and ``least`` marks."""
+    banded = classes.select("node", F.explode("bands").alias("band"))
+    buckets = banded.groupBy("band").agg(
+        F.min("node").alias("hub"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")
+    )
+    # Copies with few changes meet in many bands; buckets of the same classes are one.
+    buckets = buckets.where("n > 1").groupBy("hub", "n", "members").agg(F.min("band").alias("band"))
+    shared = banded.join(buckets, "band").select("band", "node", "hub", "n").checkpoint()
+    small = shared.where(F.col("n") <= BUCKET).join(classes.select("node", "marks"), "node").select("band", "node", "marks")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, rows, found = None, [], []
 
-    return docs.mapInArrow(sign, "doc_id long, set_key binary, bands array<long>")
+        def close() -> None:
+            nodes = np.array([r[0] for r in rows])
+            first = alike(nodes, np.frombuffer(b"".join(r[1] for r in rows), np.uint8).reshape(len(rows), -1), least)
+            found.append((nodes[first != nodes], first[first != nodes]))
+
+        def result() -> pa.RecordBatch:
+            links = [np.concatenate(x) for x in zip(*found, strict=True)]
+            found.clear()
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in links], ["a", "b"])
+
+        for batch in batches:
+            for band, *row in zip(*(batch.column(c).to_pylist() for c in ("band", "node", "marks")), strict=True):
+                if band != key:
+                    if rows:
+                        close()
+                    key, rows = band, []
+                rows.append(row)
+            if found:
+                yield result()
+        if rows:
+            close()
+            yield result()
+
+    close = small.repartition("band").sortWithinPartitions("band", "node").mapInArrow(compare, "a long, b long")
+    large = shared.where((F.col("n") > BUCKET) & (F.col("node") != F.col("hub")))
+    return close.unionByName(large.select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
 
 def compare_blocks(
@@ -176,16 +244,14 @@ def near_duplicate_classes(
     spark = docs.sparkSession
     shared_folder(spark)
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    signed = _signatures(docs, ngram, band_count(similarity, recall), BAND_ROWS).checkpoint()
+    bands = band_count(similarity, recall)
+    signed = _signatures(docs, ngram, bands, BAND_ROWS).checkpoint()
     classes = (
         signed.where("set_key is not null and doc_id is not null")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("marks").alias("marks"))
     )
-    banded = classes.select("node", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    candidates = banded.join(hubs, "band").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    groups = connected_components(candidates).checkpoint()
+    groups = connected_components(_candidates(classes, least_agreement(similarity, bands * BAND_ROWS))).checkpoint()
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = (

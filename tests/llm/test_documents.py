@@ -7,11 +7,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from riskloom.llm.components import connected_components
 from riskloom.llm.contamination import document_contamination, find_contamination
-from riskloom.llm.near_duplicates import band_count, document_classes, near_duplicate_classes
+from riskloom.llm.near_duplicates import Signer, alike, band_count, document_classes, least_agreement, near_duplicate_classes
 from riskloom.llm.text_quality import document_quality, judge_quality, text_statistics
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -131,6 +132,27 @@ def test_repeated_ids_and_empty_table(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("bucket", [2048, 2])
+def test_buckets_of_any_size_lose_no_link(spark, monkeypatch, bucket):
+    monkeypatch.setattr("riskloom.llm.near_duplicates.BUCKET", bucket)
+    pick = random.Random(8)
+    shared = [f"s{i}" for i in range(60)]  # a passage that all documents hold
+    texts = []
+    for group in range(12):
+        own = [f"g{group}w{i}" for i in range(70)]
+        texts += [(len(texts) + i, " ".join(shared + own[: 70 - i])) for i in range(pick.randrange(1, 5))]
+    found = near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == plain_classes(texts)
+
+
+def test_signatures_tell_close_documents_from_chance_mates():
+    bands = band_count()
+    signer, random_grams = Signer(bands, 6), np.random.default_rng(1).integers(0, 2**63, 4000).astype(np.uint64)
+    sets = [random_grams[0:1000], random_grams[100:1100], random_grams[600:1600]]  # similarity 0.82, 0.33 and 0.25
+    marks = np.array([list(signer(np.sort(s))[1]) for s in sets], np.uint8)
+    assert alike(np.array([4, 5, 9]), marks, least_agreement(0.8, bands * 6)).tolist() == [4, 4, 9]
+
+
 def test_band_count_reaches_recall():
     assert (1 - 0.8**6) ** band_count(0.8, 0.9999, 6) <= 1e-4
 
