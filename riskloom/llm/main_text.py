@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.landmarks import ARTICLE_TAGS, OTHER_TAGS
 from riskloom.llm.page_blocks import Block, page_blocks
 
 #: Pages the field is trained on, the first by a hash of their id. More change the weights little.
@@ -25,17 +26,6 @@ TRAINING_PAGES = 400
 #: Longest page text used for training.
 TRAINING_CHARACTERS = 1_000_000
 
-ARTICLE_WORDS = frozenset("article main post entry story content body".split())
-OTHER_WORDS = frozenset(
-    "nav navigation navbar menu header masthead footer contentinfo complementary aside sidebar ad ads advert adverts"
-    " advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice alert popup"
-    " modal dialog overlay form search login signup subscribe newsletter comment comments discussion reply replies"
-    " disqus respond related recommended share sharing social breadcrumb breadcrumbs pagination pager widget toolbar"
-    " tags copyright legal disclaimer paywall".split()
-)
-ARTICLE_TAGS = frozenset(["article", "main"])
-OTHER_TAGS = frozenset("nav header footer aside form dialog button fieldset menu".split())
-
 FEATURES = [
     "bias", "near_article", "near_other", "no_landmark", "heading", "paragraph", "item", "cell", "long", "middle", "short",
     "mostly_links", "some_links", "sentence", "commas",
@@ -47,35 +37,11 @@ PRIOR_CHANGE = 1.0
 SCALE = np.array([3.0 if f.startswith("near") else 1.5 for f in FEATURES])
 
 
-def landmark(block: Block) -> str | None:
-    """``article`` or ``other`` by the innermost element that says what it holds; None if none does.
-
-    A header inside an article holds its title, so it leaves the question to the element around it.
-    An article's class names are often its topics and do not count, unless the article is part of
-    an aside or of an element named alike, as comments are.
-    """
-    path = [x for x in block.path if x[0] not in ("html", "body")]
-    for i in range(len(path) - 1, -1, -1):
-        tag, words = path[i]
-        found = words & OTHER_WORDS
-        if tag in ARTICLE_TAGS:
-            return "other" if found and any(t == "aside" or w & found for t, w in path[:i]) else "article"
-        if tag == "header" or found == {"header"}:
-            if any(t in ARTICLE_TAGS or w & ARTICLE_WORDS and not w & OTHER_WORDS for t, w in path[:i]):
-                continue
-            return "other"
-        if tag in OTHER_TAGS or found:
-            return "other"
-        if words & ARTICLE_WORDS:
-            return "article"
-    return None
-
-
 def block_features(blocks: list[Block]) -> np.ndarray:
     """One row of 0/1 ``FEATURES`` per block."""
     rows = np.zeros((len(blocks), len(FEATURES)))
     for row, block in zip(rows, blocks, strict=True):
-        near, words, tags = landmark(block), block.text.count(" ") + 1, {t for t, _ in block.path[-3:]}
+        near, words, tags = block.place.landmark, block.text.count(" ") + 1, set(block.place.tags)
         links = block.linked / len(block.text)
         on = {
             "bias": True,
@@ -169,17 +135,19 @@ def labelled_page(html: str) -> tuple[np.ndarray, np.ndarray] | None:
     The labels come from the elements' tags alone, whatever their names say.
     """
     blocks = page_blocks(html)
-    marks = [next((t for t, _ in reversed(b.path) if t in ARTICLE_TAGS | OTHER_TAGS), None) for b in blocks]
-    if not {"article", "main"} & set(marks) or not OTHER_TAGS & set(marks):
+    marks = {b.place.marking_tag for b in blocks}
+    if not ARTICLE_TAGS & marks or not OTHER_TAGS & marks:
         return None
-    unnamed = [Block([(tag, frozenset()) for tag, _ in b.path]) for b in blocks]
-    return block_features(blocks), np.array([landmark(b) == "article" for b in unnamed])
+    return block_features(blocks), np.array([b.place.landmark == "article" for b in page_blocks(html, names=False)])
 
 
 def train_on(pages: DataFrame, id_column: str = "page_id", html_column: str = "html", limit: int = TRAINING_PAGES) -> ChainField:
     """Train a field on up to ``limit`` pages of a table, chosen by a hash of their ids; every other one hides its landmarks."""
     fitting = pages.where(F.length(html_column) <= TRAINING_CHARACTERS)
-    chosen = fitting.select(html_column).orderBy(F.xxhash64(id_column), html_column).limit(limit)
+    fitting = fitting.select(F.xxhash64(id_column).alias("draw"), F.col(html_column).alias("html"))
+    # The draws alone are sorted, at most ``limit`` of each task; then only the chosen pages are moved.
+    chosen = F.broadcast(fitting.select("draw").orderBy("draw").limit(limit))
+    chosen = fitting.join(chosen, "draw", "left_semi").orderBy("draw", "html").limit(limit).select("html")
     found = (labelled_page(row[0]) for row in chosen.toLocalIterator())
     labelled = [x for x in found if x is not None]
     return train_field([(without_landmarks(x) if i % 2 else x, y) for i, (x, y) in enumerate(labelled)])

@@ -1,11 +1,15 @@
-"""Leaf text blocks of an HTML page with the elements around them."""
+"""Leaf text blocks of an HTML page with their places among its elements."""
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from riskloom.llm.landmarks import Place
+
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small"
     " span strike strong sub sup time tt u var wbr".split()
@@ -22,35 +26,36 @@ TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass
 class Block:
-    """A text without block elements in it; ``path`` holds (tag, name tokens) of its elements from the outside in."""
+    """A text without block elements in it."""
 
-    path: list[tuple[str, frozenset[str]]]
+    place: Place
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
 class _Reader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, names: bool) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, frozenset[str]]] = []
+        self.names = names
+        self.open: list[tuple[str, Place]] = []
+        #: Where in ``open`` the elements of each tag are.
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
         self.blocks: list[Block] = []
         self.block: Block | None = None
-        self.silent = self.links = 0
+        self.silent = False
 
-    def _pop(self, to: int) -> None:
-        for tag, _ in self.open[to:]:
-            self.silent -= tag in SILENT
-            self.links -= tag == "a"
-        del self.open[to:]
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max((self.depths[t][-1] for t in tags if self.depths[t]), default=-1)
 
     def _close(self, tags: set[str], within: frozenset[str]) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in tags:
-                return self._pop(i)
-            if self.open[i][0] in within:
-                return None
-        return None
+        """End the innermost element of ``tags`` with all inside it, unless an element of ``within`` lies between."""
+        depth = self._innermost(tags)
+        if depth >= 0 and (depth == len(self.open) - 1 or depth >= self._innermost(within)):
+            for tag, _ in self.open[depth:]:
+                self.depths[tag].pop()
+            del self.open[depth:]
+            self.silent = self.silent and any(self.depths[t] for t in SILENT)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -63,10 +68,12 @@ class _Reader(HTMLParser):
         elif tag == "br" and self.block:
             self.block.parts.append(" ")
         if tag not in VOID:
-            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop")) if attrs else ""
-            self.open.append((tag, frozenset(t.lower() for t in TOKEN.findall(names)) if names else frozenset()))
-            self.silent += tag in SILENT
-            self.links += tag == "a"
+            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop")) if attrs and self.names else ""
+            words = frozenset(t.lower() for t in TOKEN.findall(names)) if names else frozenset()
+            place = self.open[-1][1] if self.open else Place()
+            self.depths[tag].append(len(self.open))
+            self.open.append((tag, place if tag in INLINE and not words else place.inside(tag, words)))
+            self.silent = self.silent or tag in SILENT
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -84,16 +91,19 @@ class _Reader(HTMLParser):
         if self.block is None:
             if data.isspace():
                 return
-            self.block = Block([x for x in self.open if x[0] not in INLINE or x[1]])
+            self.block = Block(self.open[-1][1] if self.open else Place())
             self.blocks.append(self.block)
         self.block.parts.append(data)
-        if self.links:
+        if self.depths["a"]:
             self.block.linked += len(data)
 
 
-def page_blocks(html: str) -> list[Block]:
-    """Blocks in page order, character references decoded and white space single; none of them is empty."""
-    reader = _Reader()
+def page_blocks(html: str, names: bool = True) -> list[Block]:
+    """Blocks in page order, character references decoded and white space single; none of them is empty.
+
+    Without ``names``, only tags tell the blocks' places, not what elements are called.
+    """
+    reader = _Reader(names)
     reader.feed(html)
     reader.close()
     for block in reader.blocks:

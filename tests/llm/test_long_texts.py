@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import time
 
 from tokenizers import Tokenizer
 
 from riskloom.llm.bpe import tokenizer_file, word_end_encoder
 from riskloom.llm.contamination import find_contamination
+from riskloom.llm.main_text import ChainField, main_text
 from riskloom.llm.text_quality import judge_quality
 from riskloom.llm.token_counts import token_count
 
@@ -20,6 +22,15 @@ def test_tokens_of_millions_of_spaces(spark):
     assert counted == [len(library.encode(t, add_special_tokens=False)) for t in texts]
 
 
+def test_pages_with_tens_of_thousands_of_open_elements():
+    text = "This is the article's only paragraph, and it is long enough to look like running text to any reader of it."
+    for start, end in (("<div>", ""), ("<b>", "</i>"), ("<x-y>", "</section>"), ("<p><div><x-y>x", "</u>")):
+        page = f"<nav>Home</nav><article><p>{text}</p></article>" + (start + end) * 50_000 + "<footer>End</footer>"
+        began = time.process_time()
+        assert main_text(page, ChainField.prior()).startswith(text)
+        assert time.process_time() - began < 30
+
+
 def test_characters_newer_than_the_unicode_tables():
     path = tokenizer_file("word_bpe_49k.json")
     # Letters and digits that later versions of Unicode added, and one that is still free.
