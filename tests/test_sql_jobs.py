@@ -8,6 +8,7 @@ from riskloom.plans import cleaning_jobs as cj
 from riskloom.plans import encoding_jobs as nj
 from riskloom.plans import evaluation_jobs as ej
 from riskloom.plans import profiling_jobs as pj
+from riskloom.plans import raw_table_jobs as rj
 from riskloom.plans import sampling_jobs as sj
 from riskloom.plans import feature_jobs as fj
 from tests.oracle import assert_same
@@ -62,6 +63,8 @@ CASES = [
     (nj.ordinal_encode, nj.ORDINAL_ENCODE_SQL),
     (nj.quantile_bin, nj.QUANTILE_BIN_SQL),
     (sj.balanced_weights, sj.BALANCED_WEIGHTS_SQL),
+    (rj.screen_raw_tables, rj.SCREEN_RAW_TABLES_SQL),
+    (rj.reconcile_instalments, rj.RECONCILE_INSTALMENTS_SQL),
 ]
 
 
