@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.ranking import running_totals
+from riskloom.session import shared_folder
 
 METRIC_NAMES = ("Accuracy", "F1", "Precision", "Recall", "Roc_auc")
 
@@ -76,12 +77,16 @@ def score_table(
     df: DataFrame, label: str, score: str, groups: Sequence[str] = (), next_counts: bool = False
 ) -> DataFrame:
     """One row per (group, distinct score): pos, neg at that score and cumulative tp, fp at
-    ``score >= t``, scanning scores from high to low; totals P and N per group."""
+    ``score >= t``, scanning scores from high to low; totals P and N per group.
+
+    The counts per score are stored once, as running totals and totals read them several times.
+    """
+    shared_folder(df.sparkSession)
     per_score = df.groupBy(*groups, score).agg(
         F.sum(F.col(label).cast("long")).alias("pos"),
         F.sum((1 - F.col(label)).cast("long")).alias("neg"),
     )
-    per_score = per_score.withColumn(score, F.col(score).cast("double"))
+    per_score = per_score.withColumn(score, F.col(score).cast("double")).checkpoint()
     cum = running_totals(
         per_score, score, ["pos", "neg"], groups=groups, descending=True,
         next_cols=("pos", "neg") if next_counts else (),

@@ -20,6 +20,7 @@ from riskloom.operators.statistics import value_frequencies as value_frequencies
 from riskloom.plans.common import distinct_applicants
 from riskloom.plans.credit_features import EMPLOYED_SENTINEL, load_applicant_features
 from riskloom.plans.spec import KEEP_FEATURES, SHIPPED_CLEANING, VALUE_MAPPINGS
+from riskloom.session import shared_folder
 from riskloom.sources.tables import read_table
 
 ID = "SK_ID_CURR"
@@ -302,17 +303,23 @@ FROM a LEFT JOIN f ON a.ORGANIZATION_TYPE = f.v
 """
 
 
+def _wide_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The applicant columns to clean, joined and stored once: fills, rare values and clip bounds each read them."""
+    shared_folder(spark)
+    spec = SHIPPED_CLEANING
+    wide = load_applicant_features(spark, root, applicants="application")
+    return C.select_features(wide, spec.keep_features, carry=[c for c in (spec.id_column, spec.label) if c]).checkpoint()
+
+
 def cleaning_sequence(spark: SparkSession, root: str) -> DataFrame:
     """The shipped cleaning spec applied, with this batch's statistics, to the wide applicant rows."""
-    wide = load_applicant_features(spark, root, applicants="application")
-    cleaned, _ = C.clean(wide, SHIPPED_CLEANING)
+    cleaned, _ = C.clean(_wide_rows(spark, root), SHIPPED_CLEANING)
     return cleaned
 
 
 def profiling_view(spark: SparkSession, root: str) -> DataFrame:
     """The cleaning sequence without imputation and casting, so gaps stay visible."""
-    wide = load_applicant_features(spark, root, applicants="application")
-    cleaned, _ = C.clean(wide, SHIPPED_CLEANING, impute_missing=False, cast=False)
+    cleaned, _ = C.clean(_wide_rows(spark, root), SHIPPED_CLEANING, impute_missing=False, cast=False)
     return cleaned
 
 

@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.profiling import describe, histogram, label_correlation
-from riskloom.plans.model_jobs import ID, LABEL, prepare_data
+from riskloom.operators.profiling import correlated_pairs, describe, histogram, label_correlation
+from riskloom.plans.model_jobs import ID, LABEL, dataset_path, prepare_data
 from riskloom.session import work_path
 
 #: Column, number of bins, and the quantiles between which values are kept.
@@ -32,11 +32,19 @@ def training_matrix(spark: SparkSession, root: str) -> DataFrame:
     return matrix.withColumnsRenamed(names).checkpoint()
 
 
+def correlated_inputs_path(spark: SparkSession, root: str) -> str:
+    """Where ``profile_model_matrix`` keeps the pairs of inputs with a correlation between 0.7 and 1."""
+    return f"{dataset_path(spark, root)}-correlated-inputs"
+
+
 def profile_model_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Count, mean, spread, quartiles and range of every model input, and its correlation with default."""
-    work_path(spark)
+    """Count, mean, spread, quartiles and range of every model input, and its correlation with default.
+
+    Pairs of strongly correlated inputs are stored beside the matrix, at ``correlated_inputs_path``.
+    """
     matrix = training_matrix(spark, root)
     inputs = [c for c in matrix.columns if c != LABEL]
+    correlated_pairs(matrix, inputs).write.mode("overwrite").parquet(correlated_inputs_path(spark, root))
     related = label_correlation(matrix, inputs, LABEL, top=len(inputs)).drop("rank")
     return describe(matrix, inputs).join(related, "column_name", "left")
 
