@@ -1,10 +1,9 @@
 """Encoders fitted once on training rows, then frozen and applied to any batch.
 
 Vocabulary-sized state (frequency shares, target codes, ordinal indexes) stays
-a DataFrame with one row per (column, value) and is applied with a null-safe
-join on the value, so a column with very many distinct values never passes
-through the driver; adaptive execution broadcasts the table when it is small
-and splits a skewed hot value otherwise. Fixed-size state (means, deviations,
+a DataFrame with one row per (column, value), so a column with very many
+distinct values never passes through the driver. One lookup applies the codes
+of all columns (see ``value_codes``). Fixed-size state (means, deviations,
 bin edges, one-hot vocabularies, which become columns) is kept as plain
 numbers and written as JSON.
 """
@@ -20,31 +19,25 @@ from pyspark.sql.window import Window
 
 from riskloom.functions.expressions import sanitize_name
 from riskloom.operators.quantiles import exact_quantiles, stored_columns
+from riskloom.operators.ranking import sorted_positions
+from riskloom.operators.value_codes import ValueCodes, as_text, attach_codes, code_sizes
+from riskloom.session import shared_folder
 from riskloom.sources.sinks import read_json, write_json
 
-# The most categories a one-hot encoder turns into columns.
-
-
-def _key(c: str) -> Column:
-    return F.col(c).cast("string")
-
 
 def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, value) rows: every listed column's value as text, one row per input row."""
     return df.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), _key(c).alias("value")) for c in columns])
+            F.array(*[F.struct(F.lit(c).alias("column_name"), as_text(c).alias("value")) for c in columns])
         ).alias("p")
     ).select("p.column_name", "p.value")
 
 
-def _lookup(df: DataFrame, table: DataFrame, col: str, value_col: str, out: str) -> DataFrame:
-    """Null-safe left join of one column's codes from a (column_name, value, code) table."""
-    codes = table.where(F.col("column_name") == col).select(
-        F.col("value").alias("_enc_value"), F.col(value_col).alias("_enc_code")
-    )
-    joined = df.join(codes, _key(col).eqNullSafe(F.col("_enc_value")), "left")
-    return joined.withColumn(out, F.col("_enc_code")).drop("_enc_value", "_enc_code")
+def _computed(table: DataFrame) -> DataFrame:
+    """A table of codes, computed once for all lookups that read it."""
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
 
 
 # ---------------------------------------------------------------- scaling
@@ -88,13 +81,13 @@ class OneHotModel:
         exprs = {}
         for col, values in self.vocab.items():
             for v, name in zip(values, self.column_names(col, prefix)):
-                exprs[name] = _key(col).eqNullSafe(F.lit(v)).cast("int")
+                exprs[name] = as_text(col).eqNullSafe(F.lit(v)).cast("int")
         return df.withColumns(exprs)
 
     def transform_long(self, df: DataFrame, col: str, keep: Sequence[str]) -> DataFrame:
         """One row per (row, category) with its flag: a projection, no join."""
         cells = [
-            F.struct(F.lit(v).cast("string").alias("category"), _key(col).eqNullSafe(F.lit(v)).cast("int").alias("flag"))
+            F.struct(F.lit(v).cast("string").alias("category"), as_text(col).eqNullSafe(F.lit(v)).cast("int").alias("flag"))
             for v in self.vocab[col]
         ]
         return df.select(*keep, F.explode(F.array(*cells)).alias("_cell")).select(*keep, "_cell.category", "_cell.flag")
@@ -123,19 +116,20 @@ class TableEncoderModel:
     kind: str
 
     def transform(self, df: DataFrame, columns: Sequence[str] | None = None, prefix: str = "") -> DataFrame:
-        columns = list(columns or self.default)
-        out = df
-        for c in columns:
-            out = _lookup(out, self.table, c, "code", prefix + c + "__code")
-            code = F.col(prefix + c + "__code")
-            if self.kind == "ordinal":
-                value = F.when(F.col(c).isNull(), F.lit(None).cast("double")).otherwise(
-                    F.coalesce(code, F.lit(-1.0))
-                )
-            else:
-                value = F.coalesce(code, F.lit(self.default[c]).cast("double"))
-            out = out.withColumn(prefix + c, value).drop(prefix + c + "__code")
-        return out
+        return encode_values(df, {prefix: self}, columns)
+
+    def codes(self, columns: Sequence[str], prefix: str) -> list[ValueCodes]:
+        """The codes of each column, to be looked up as ``{prefix}{column}__code``."""
+        sizes = code_sizes(self.table)
+        return [
+            ValueCodes(c, f"{prefix}{c}__code", self.table.where(F.col("column_name") == c), sizes.get(c, 0)) for c in columns
+        ]
+
+    def value(self, column: str, code: Column) -> Column:
+        """A column's encoded value, given the code found for it or null."""
+        if self.kind == "ordinal":
+            return F.when(F.col(column).isNotNull(), F.coalesce(code, F.lit(-1.0)))
+        return F.coalesce(code, F.lit(self.default[column]).cast("double"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.table.write.mode("overwrite").parquet(f"{path}/table")
@@ -147,6 +141,14 @@ class TableEncoderModel:
         return TableEncoderModel(spark.read.parquet(f"{path}/table"), meta["default"], meta["kind"])
 
 
+def encode_values(df: DataFrame, models: dict[str, TableEncoderModel], columns: Sequence[str] | None = None) -> DataFrame:
+    """Encode columns with several models in one lookup; a model's key is the prefix of its outputs."""
+    routed = [(prefix, model, list(columns or model.default)) for prefix, model in models.items()]
+    coded = attach_codes(df, [codes for prefix, model, names in routed for codes in model.codes(names, prefix)])
+    outputs = {f"{prefix}{c}": model.value(c, F.col(f"{prefix}{c}__code")) for prefix, model, names in routed for c in names}
+    return coded.withColumns(outputs).drop(*[f"{name}__code" for name in outputs])
+
+
 def fit_frequency(df: DataFrame, columns: Sequence[str]) -> TableEncoderModel:
     """Share of training rows per value (null is a value); unseen values get 0."""
     n = df.count()
@@ -155,7 +157,7 @@ def fit_frequency(df: DataFrame, columns: Sequence[str]) -> TableEncoderModel:
         .groupBy("column_name", "value")
         .agg((F.count(F.lit(1)) / F.lit(float(n))).alias("code"))
     )
-    return TableEncoderModel(table, {c: 0.0 for c in columns}, "frequency")
+    return TableEncoderModel(_computed(table), {c: 0.0 for c in columns}, "frequency")
 
 
 def shrunk_code(n: Column, s: Column, prior_mean: Column) -> Column:
@@ -177,12 +179,12 @@ def fit_target(df: DataFrame, columns: Sequence[str], label: str) -> TableEncode
     prior = df.agg(F.avg(F.col(label).cast("double"))).first()[0]
     pairs = df.select(
         F.col(label).cast("double").alias("_y"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), _key(c).alias("value")) for c in columns])).alias("p"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), as_text(c).alias("value")) for c in columns])).alias("p"),
     ).select("p.column_name", "p.value", "_y")
     table = pairs.groupBy("column_name", "value").agg(
         shrunk_code(F.count(F.lit(1)), F.sum("_y"), F.lit(prior)).alias("code")
     )
-    return TableEncoderModel(table, {c: prior for c in columns}, "target")
+    return TableEncoderModel(_computed(table), {c: prior for c in columns}, "target")
 
 
 def target_encode_out_of_fold(
@@ -203,7 +205,7 @@ def target_encode_out_of_fold(
     )
     pairs = df.select(
         fold, y.alias("_y"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), _key(c).alias("value")) for c in columns])).alias("p"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), as_text(c).alias("value")) for c in columns])).alias("p"),
     ).select(fold, "p.column_name", "p.value", "_y")
     cell = pairs.groupBy("column_name", "value", fold).agg(F.count(F.lit(1)).alias("_cn"), F.sum("_y").alias("_cs"))
     value_tot = Window.partitionBy("column_name", "value")
@@ -214,22 +216,19 @@ def target_encode_out_of_fold(
         "column_name", "value", fold,
         shrunk_code(F.col("_vn") - F.col("_cn"), F.col("_vs") - F.col("_cs"), F.col("_prior")).alias("code"),
     )
-    out = df.join(F.broadcast(fold_prior), fold, "left")
-    for c in columns:
-        these = codes.where(F.col("column_name") == c).select(
-            F.col("value").alias("_ov"), F.col(fold).alias("_of"), F.col("code").alias("_oc")
-        )
-        out = out.join(these, _key(c).eqNullSafe(F.col("_ov")) & (F.col(fold) == F.col("_of")), "left")
-        out = out.withColumn(prefix + c, F.coalesce(F.col("_oc"), F.col("_prior"))).drop("_ov", "_of", "_oc")
-    return out.drop("_prior")
+    codes = _computed(codes)
+    sizes = code_sizes(codes)
+    wanted = [ValueCodes(c, f"{prefix}{c}__code", codes.where(F.col("column_name") == c), sizes.get(c, 0)) for c in columns]
+    out = attach_codes(df, wanted, by=[fold]).join(F.broadcast(fold_prior), fold, "left")
+    outputs = {f"{prefix}{c}": F.coalesce(F.col(f"{prefix}{c}__code"), F.col("_prior")) for c in columns}
+    return out.withColumns(outputs).drop("_prior", *[f"{name}__code" for name in outputs])
 
 
 def fit_ordinal(df: DataFrame, columns: Sequence[str]) -> TableEncoderModel:
     """Index in the sorted non-null training vocabulary; unseen values -1, null stays null."""
     values = _long_values(df, columns).where(F.col("value").isNotNull()).distinct()
-    # The window spans distinct vocabulary values per column, not data rows.
-    order = Window.partitionBy("column_name").orderBy(F.col("value"))
-    table = values.withColumn("code", (F.row_number().over(order) - 1).cast("double"))
+    places = sorted_positions(values, "column_name", "value", "code")
+    table = places.withColumn("code", F.col("code").cast("double"))
     return TableEncoderModel(table, {c: -1.0 for c in columns}, "ordinal")
 
 
@@ -321,14 +320,11 @@ class ColumnEncoderModel:
             out = self.scale.transform(out, prefix="nums__")
         if self.onehot:
             out = self.onehot.transform(out)
-        if self.frequency:
-            out = self.frequency.transform(out, prefix="freq__")
+        tables = {"freq__": self.frequency, "targ__": self.target, "ordi__": self.ordinal}
         if self.target and target_from is not None:
             out = out.withColumns({f"targ__{c}": F.col(f"{target_from}{c}") for c in self.target.default})
-        elif self.target:
-            out = self.target.transform(out, prefix="targ__")
-        if self.ordinal:
-            out = self.ordinal.transform(out, prefix="ordi__")
+            tables["targ__"] = None
+        out = encode_values(out, {prefix: model for prefix, model in tables.items() if model})
         if self.binned:
             out = self.binned.transform(out, prefix="bins__")
         return out.select(*self.keep, *[F.col(c).alias(n) for c, n in self.output_columns()])

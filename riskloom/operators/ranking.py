@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from riskloom.session import shared_folder
+
 # Rows per bucket the window sorts in one task; the bucket count follows from it.
 ROWS_PER_BUCKET = 1_000_000
 MIN_BUCKETS = 16
@@ -127,3 +129,21 @@ def running_totals(
             }
         ).drop("_rn", "_has_next", *[f"_lead_{c}" for c in next_cols], *[f"_first_{c}" for c in next_cols])
     return out.drop("_bkt", *[f"_o_{c}" for c in sum_cols])
+
+
+def sorted_positions(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
+    """Add each row's position, from 0, among the rows of its ``group`` sorted by ``value``.
+
+    The rows are sorted over all tasks. A group's rows are then neighbours in
+    each task, so a row's place there and the rows that earlier tasks hold give
+    its position. Only row counts per task and group are gathered.
+    """
+    shared_folder(df.sparkSession)
+    placed = df.orderBy(group, value).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    # The upper bits of the running number name the task, and rise with it.
+    placed = placed.withColumn("_task", F.shiftright("_at", 33))
+    sizes = placed.groupBy(group, "_task").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    position = F.col("_before") + F.col("_at") - F.col("_first")
+    return placed.join(F.broadcast(offsets), [group, "_task"]).select(*df.columns, position.alias(out))
