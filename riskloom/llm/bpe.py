@@ -11,8 +11,6 @@ from __future__ import annotations
 import functools
 import json
 import os
-import re
-import sys
 import unicodedata
 
 import numpy as np
@@ -72,13 +70,9 @@ def library_encoder(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
-@functools.cache
-def unassigned_characters() -> re.Pattern[str]:
-    """Characters that this Python's Unicode tables don't know; newer tables may give them a class."""
-    unknown = [c for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Cn"]
-    edges = [i for i in range(1, len(unknown)) if unknown[i] != unknown[i - 1] + 1]
-    spans = zip([0, *edges], [*edges, len(unknown)], strict=True)
-    return re.compile("[" + "".join(f"\\U{unknown[a]:08x}-\\U{unknown[b - 1]:08x}" for a, b in spans) + "]")
+def has_unassigned_characters(text: str) -> bool:
+    """Whether this Python's Unicode tables don't know some character; newer tables may give it a class."""
+    return not text.isascii() and any(unicodedata.category(c) == "Cn" for c in set(text))
 
 
 class WordEndEncoder:
@@ -109,7 +103,7 @@ class WordEndEncoder:
 
     def _is_odd(self, text: str) -> bool:
         """Whether a text holds added tokens, zero bytes or unknown characters, which are left to the library."""
-        return bool(self._odd.search(text)) or not text.isascii() and bool(unassigned_characters().search(text))
+        return bool(self._odd.search(text)) or has_unassigned_characters(text)
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each word's ids begin (one more entry for the end)."""
