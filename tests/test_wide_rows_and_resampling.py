@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+
 from riskloom.operators import neighbors as N
 from riskloom.plans import feature_jobs as fj
 from tests.conftest import data_dir
@@ -59,3 +61,15 @@ def test_synthetic_rows_lie_between_neighbours(spark):
     segments = [(p[1:3], o[1:3]) for p in rare for o in _nearest(p, rare, 4)]
     for r in made:
         assert any(abs(math.dist(a, (r.x, r.y)) + math.dist((r.x, r.y), b) - math.dist(a, b)) < 1e-9 for a, b in segments)
+
+
+def test_box_search_equals_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.operators.box_neighbors.BOX_ROWS", 20)
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.normal(0, 1, (150, 2)), rng.normal(50, 0.01, (100, 2)), np.repeat([[3.0, 4.0]], 50, axis=0)])
+    frame = spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(x)], "id long, x double, y double")
+    found = {(r.id, r.rank): r.neighbor_id for r in N.nearest_neighbors(frame, frame, "id", ["x", "y"], 3).collect()}
+    far = np.sqrt((x[:, None, 0] - x[:, 0]) ** 2 + (x[:, None, 1] - x[:, 1]) ** 2)
+    np.fill_diagonal(far, np.inf)
+    nearest = np.argsort(far, axis=1, kind="stable")
+    assert found == {(i, r + 1): nearest[i, r] for i in range(len(x)) for r in range(3)}
