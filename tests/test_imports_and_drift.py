@@ -12,7 +12,7 @@ from riskloom.operators.drift import column_drift
 from riskloom.operators.explain import shap_values, top_reasons
 from riskloom.operators.models import TrainingOptions
 from riskloom.operators.neighbors import oversample_and_clean
-from riskloom.operators.pivot_neighbors import nearest_by_pivots
+from riskloom.operators.pivot_neighbors import _nearest, nearest_by_pivots
 from riskloom.plans.import_jobs import import_csv_exports
 from riskloom.session import work_path
 
@@ -89,6 +89,18 @@ def test_pivot_neighbours_equal_all_pairs(spark, monkeypatch, block):
         assert [found[i, rank][1] for rank in range(1, 5)] == pytest.approx(distance[order])
 
 
+def test_pivot_search_answers_many_queries_at_once():
+    random_ = np.random.default_rng(3)
+    x = np.round(random_.normal(size=(4000, 70)) * np.logspace(0, 5, 70), 1)
+    query, row, distance = _nearest(x[:1000], x, np.eye(1000, 4000, dtype=bool), 3)
+    assert (query == np.repeat(np.arange(1000), 3)).all()
+    for i in range(0, 1000, 50):
+        far = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+        far[i] = np.inf
+        assert (row[3 * i : 3 * i + 3] == np.argsort(far, kind="stable")[:3]).all()
+        assert (distance[3 * i : 3 * i + 3] == np.sort(far)[:3]).all()
+
+
 def test_oversampling_adds_minority_rows_and_cleans(spark):
     draw = random.Random(4)
     names = [f"f{i}" for i in range(10)]
