@@ -13,7 +13,7 @@ from riskloom.streaming import jobs as S
 def stream_installment_features(spark: SparkSession, root: str) -> DataFrame:
     """Per-applicant payment statistics kept current while payment rows stream in."""
     base = work_path(spark, "streams", folder_slug(root), "installment_features")
-    payments = S.read_table_stream(spark, root, "installments_payments", files_per_trigger=1)
+    payments = S.read_table_stream(spark, root, "installments_payments")
     query = S.installment_rollup_stream(payments, f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{base}/table")

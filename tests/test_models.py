@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,5 +74,15 @@ def test_stream_scoring_scores_every_row(spark, small):
     assert scored.where(F.col("TARGET").isNull()).count() == 0
 
 
+def test_stream_rollup_takes_all_waiting_files_at_once(spark, tmp_path):
+    values = {"SK_ID_CURR": F.col("id") % 7, "AMT_PAYMENT": F.lit(4)}
+    columns = [values.get(f.name, F.lit(1)).cast(f.dataType).alias(f.name) for f in S.SCHEMAS["installments_payments"]]
+    spark.range(40).select(*columns).repartition(4).write.parquet(str(tmp_path / "installments_payments.parquet"))
+    found = tj.stream_installment_features(spark, str(tmp_path))
+    assert {(r.SK_ID_CURR, r.AMT_PAYMENT_SUM) for r in found.collect()} == {(i, 4.0 * len(range(i, 40, 7))) for i in range(7)}
+    batches = f"{work_path(spark, 'streams', mj.folder_slug(str(tmp_path)), 'installment_features')}/checkpoint/commits"
+    assert [name for name in os.listdir(batches) if name.isdigit()] == ["0"]
+
+
 def test_stream_source_path_for_a_table_file(small):
     assert S.stream_source_path(small, "installments_payments").endswith("parque[t]")
