@@ -31,7 +31,7 @@ def stream_batch_score(spark: SparkSession, root: str, model_name: str = "random
     cap = S.frozen_down_payment_cap(read_table(spark, root, "previous_application"))
     history = S.store_history(spark, root, f"{base}/history", down_payment_cap=cap)
     median = S.frozen_income_median(read_table(spark, root, "application"))
-    applicants = S.read_table_stream(spark, root, "application_new", files_per_trigger=1)
+    applicants = S.read_table_stream(spark, root, "application_new")
     query = S.scoring_stream(spark, applicants, model, history, median, f"{base}/scores", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{base}/scores").select("SK_ID_CURR", "TARGET")

@@ -84,5 +84,17 @@ def test_stream_rollup_takes_all_waiting_files_at_once(spark, tmp_path):
     assert [name for name in os.listdir(batches) if name.isdigit()] == ["0"]
 
 
+def test_stream_scoring_takes_all_waiting_files_at_once(spark, small, tmp_path, monkeypatch):
+    for name in os.listdir(small):
+        if name != "application_new.parquet":
+            os.symlink(f"{small}/{name}", tmp_path / name)
+    new = read_table(spark, small, "application_new")
+    new.repartition(3).write.parquet(str(tmp_path / "application_new.parquet"))
+    monkeypatch.setattr(tj, "load_or_fit", lambda spark, root, name: mj.load_or_fit(spark, small, name))
+    assert tj.stream_batch_score(spark, str(tmp_path), "logistic_regression").count() == new.count()
+    scores = f"{work_path(spark, 'streams', mj.folder_slug(str(tmp_path)), 'scores-logistic_regression')}/scores"
+    assert [name for name in os.listdir(scores) if name.startswith("batch_id=")] == ["batch_id=0"]
+
+
 def test_stream_source_path_for_a_table_file(small):
     assert S.stream_source_path(small, "installments_payments").endswith("parque[t]")
