@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from riskloom.operators import boosting as B
+from riskloom.operators import explain
 from riskloom.operators.tuning import prepare_folds
 from riskloom.plans import model_jobs as mj
 from tests.conftest import data_dir
@@ -58,3 +59,25 @@ def test_ratios_share_encoded_folds(spark, monkeypatch):
     train, _ = mj._parts(spark, data_dir("sf0.01"))
     found = mj._sweep(train, {ratio: (ratio, mj.SHIPPED_CLEANING) for ratio in (0.5, 0.3)})
     assert len(prepared) == 1 and all(0 <= mean <= 1 and std >= 0 for mean, std in found.values())
+
+
+def test_attributions_are_computed_per_case_not_per_row(monkeypatch):
+    draw, node = np.random.default_rng(5), np.arange(31)
+    inner, cover = node < 15, np.zeros(31)
+    cover[0] = 1000.0
+    for i in range(15):
+        cover[2 * i + 1], cover[2 * i + 2] = cover[i] * np.array([0.3, 0.7])
+    split = np.where(inner, draw.integers(0, 6, 31), -1)
+    arrays = np.where(inner, 2 * node + 1, -1), np.where(inner, 2 * node + 2, -1), split, draw.normal(size=31), draw.normal(size=31), cover
+    x, computed, attributions = draw.normal(size=(5000, 6)), [], explain.Leaf.attributions
+
+    def counted(leaf, cases):
+        computed.append(len(cases))
+        return attributions(leaf, cases)
+
+    monkeypatch.setattr(explain.Leaf, "attributions", counted)
+    tabled, base = explain.shap_matrix(x, [explain.Tree(*arrays)], 6)
+    assert 0 < sum(computed) <= 16 * 2**4
+    assert np.allclose(tabled.sum(axis=1) + base, explain.model_output(x, [explain.Tree(*arrays)]))
+    monkeypatch.setattr(explain, "TABLED_FEATURES", 0)
+    assert (explain.shap_matrix(x, [explain.Tree(*arrays)], 6)[0] == tabled).all()
