@@ -81,3 +81,12 @@ def test_attributions_are_computed_per_case_not_per_row(monkeypatch):
     assert np.allclose(tabled.sum(axis=1) + base, explain.model_output(x, [explain.Tree(*arrays)]))
     monkeypatch.setattr(explain, "TABLED_FEATURES", 0)
     assert (explain.shap_matrix(x, [explain.Tree(*arrays)], 6)[0] == tabled).all()
+
+
+def test_a_model_of_many_rows_needs_few_jobs(spark):
+    rows = spark.range(60_000).select((F.col("id") % 97).alias("a"), (F.col("id") % 89).alias("b"), (F.col("id") % 3 == 0).cast("int").alias("y"))
+    spark.sparkContext.setJobGroup("one boosted model", "")
+    B.fit_boosted([rows], [["a", "b"]], [B.BoostingSetting(trees=20, depth=3)], "y")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("one boosted model")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 20
