@@ -52,3 +52,13 @@ def test_correlations_equal_numpy_and_hide_perfect_pairs(spark):
     assert found["c", "d"] == pytest.approx(np.corrcoef(x[kept, 2], x[kept, 3])[0, 1], abs=1e-12)
     assert all(r is None for pair, r in found.items() if {"e", "f"} & set(pair))
     assert {(r.col_a, r.col_b) for r in correlated_pairs(df, df.columns).collect()} == {("a", "c"), ("b", "c"), ("c", "d")}
+
+
+def test_all_quantiles_of_a_column_share_one_summary(spark, monkeypatch):
+    summaries = []
+    summary = quantiles.F.percentile_approx
+    monkeypatch.setattr(quantiles, "GATHER", 1000)
+    monkeypatch.setattr(quantiles.F, "percentile_approx", lambda *a: summaries.append(a) or summary(*a))
+    df = spark.range(3000).selectExpr("CAST(id AS DOUBLE) AS x")
+    assert quantiles.exact_quantiles(df, {"x": [0.25, 0.5, 0.75]}) == {"x": [749.75, 1499.5, 2249.25]}
+    assert len(summaries) == 1
