@@ -90,3 +90,24 @@ def test_a_model_of_many_rows_needs_few_jobs(spark):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("one boosted model")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < len(jobs) < 20
+
+
+def test_inputs_are_counted_in_pairs(monkeypatch):
+    draw, n = np.random.default_rng(3), 4000
+    sizes = np.array([33, 7, 20, 1, 33])
+    bins = np.stack([draw.integers(0, size, n) for size in sizes]).astype(np.uint8)
+    model = B._Growing(B.BoostingSetting(depth=2), [np.arange(size - 1.0) for size in sizes])
+    model.new_tree()
+    model.trees[0][0][0], model.trees[0][1][0] = 2, 9
+    counted, bincount = [], np.bincount
+    monkeypatch.setattr(B.np, "bincount", lambda *a: counted.append(1) or bincount(*a))
+
+    def found(least):
+        counted.clear()
+        monkeypatch.setattr(B, "PAIRED_ROWS", least)
+        sample = B._Sample(0, bins, np.ones(n), bins[0] - 3.0)
+        return dict(B._histograms(sample, model.level(0), 1, np.array([True, False]))), len(counted)
+
+    (paired, few), (single, many) = found(1), found(n)
+    assert (few, many) == (9, 15) and list(paired) == list(single) == [(0, 1)]
+    assert np.array_equal(paired[0, 1], single[0, 1]) and paired[0, 1][0, :33].sum() == (bins[2] <= 9).sum()
