@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql.functions import count_if
 
 from riskloom.operators import quantiles
 from riskloom.operators.profiling import correlated_pairs, pairwise_correlations
@@ -62,3 +63,17 @@ def test_all_quantiles_of_a_column_share_one_summary(spark, monkeypatch):
     df = spark.range(3000).selectExpr("CAST(id AS DOUBLE) AS x")
     assert quantiles.exact_quantiles(df, {"x": [0.25, 0.5, 0.75]}) == {"x": [749.75, 1499.5, 2249.25]}
     assert len(summaries) == 1
+
+
+def test_counting_takes_no_test_per_row_and_cut(spark, monkeypatch):
+    tests = []
+    monkeypatch.setattr(quantiles, "GATHER", 100)
+    monkeypatch.setattr(quantiles.F, "count_if", lambda test: tests.append(test) or count_if(test))
+    df = spark.range(2000).selectExpr("CAST(id AS DOUBLE) AS x", "IF(id % 4 = 0, NULL, CAST(-id AS DOUBLE)) AS y")
+    found = quantiles.exact_quantiles(df, {"x": [0.25, 0.75], "y": [0.5]})
+    assert found == {"x": [499.75, 1499.25], "y": [-1000.0]} and not tests
+
+
+def test_counts_treat_nan_as_the_largest_value(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,), (2.0,), (float("nan"),), (None,)], "x double").repartition(3)
+    assert quantiles._counted(df, [("x", 2.0), ("x", float("nan")), ("x", 0.0)]) == [(1, 3), (3, 4), (0, 0)]
